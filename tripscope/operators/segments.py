@@ -99,3 +99,47 @@ def add_segments(features: DataFrame, cfg: SegmentationConfig = DEFAULT) -> Data
         F.col("ads_per_km") * F.col("discount_flight_proportion") * F.col("avg_disc_perc_for_flight"),
     )
     return out.select(*SEGMENT_COLUMNS)
+
+
+_INT_COLUMNS = {"gender", "home_country", "months_since_sign_up", "has_children", "is_married", "is_family", "age"}
+_TEXT_COLUMNS = {"home_city", "age_group", *LABEL_COLUMNS}
+_LONG_COLUMNS = {
+    "user_id",
+    "total_number_of_sessions",
+    "total_number_of_page_clicks",
+    "total_trips",
+    "total_discounted_trips",
+    "total_hotel_discounted_trips",
+    "total_flight_discounted_trips",
+    "total_cancelled_trips",
+    "total_flights",
+    "return_flights",
+    "total_hotel_res",
+    "tot_num_of_nights_for_hotel_res",
+    "num_of_diff_hotels_stayed",
+    "num_of_diff_hotel_groups_stayed",
+    "num_of_diff_hotel_cities_stayed",
+    "num_of_diff_flight_dest",
+    "num_of_diff_airlines",
+    "num_of_diff_routes",
+    "tot_num_of_seats_booked_for_flights",
+    "tot_number_of_checked_bags_for_flights",
+}
+# Columns rounded to two places, kept with two places in text exports.
+TWO_PLACE_COLUMNS = [
+    c for c in FEATURE_COLUMNS if c.startswith("avg_") and c not in ("avg_days_from_res_to_trip", "avg_flight_dist_km")
+]
+
+
+def _segment_type(name: str) -> str:
+    if name in _INT_COLUMNS:
+        return "int"
+    if name in _TEXT_COLUMNS:
+        return "string"
+    if name in _LONG_COLUMNS:
+        return "bigint"
+    return "double"
+
+
+# Declared schema of the segmentation table (60 columns).
+SEGMENTS_DDL = ", ".join(f"{c} {_segment_type(c)}" for c in SEGMENT_COLUMNS)

@@ -19,7 +19,10 @@ from tripscope.operators.sessions import MICROS_PER_MINUTE, session_micros
 
 TRIP_KEY = ["user_id", "trip_id", "discounted_trips", "hotel_discounted_trips"]
 _CENTIMINUTE_US = MICROS_PER_MINUTE // 100
-_ZERO_RATE = F.lit(0).cast("decimal(4,2)")
+
+
+def _zero_rate() -> Column:
+    return F.lit(0).cast("decimal(4,2)")
 
 
 def _session_measures(marked: DataFrame) -> DataFrame:
@@ -35,8 +38,8 @@ def _session_measures(marked: DataFrame) -> DataFrame:
         F.col("weight"),
         (F.when(live & fd, 1).otherwise(0) * F.col("weight")).alias("_fd"),
         F.when(live, F.col("session_start")).alias("_live_start"),
-        F.when(live, F.coalesce(F.col("flight_discount_amount"), _ZERO_RATE)).otherwise(_ZERO_RATE).alias("_f_rate"),
-        F.when(live, F.coalesce(F.col("hotel_discount_amount"), _ZERO_RATE)).otherwise(_ZERO_RATE).alias("_h_rate"),
+        F.when(live, F.coalesce(F.col("flight_discount_amount"), _zero_rate())).otherwise(_zero_rate()).alias("_f_rate"),
+        F.when(live, F.coalesce(F.col("hotel_discount_amount"), _zero_rate())).otherwise(_zero_rate()).alias("_h_rate"),
         (F.col("page_clicks").cast("long") * F.col("weight")).alias("_clicks"),
         (F.col("duration_us") * F.col("weight")).alias("_us"),
     )
@@ -181,11 +184,12 @@ def _cents(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
-def trip_measures(rows: DataFrame, homes: DataFrame, radius_km: float = 6371.0) -> DataFrame:
+def trip_measures(rows: DataFrame, homes: DataFrame, radius_km: float = 6371.0, how: str = "inner") -> DataFrame:
     """Attach the customer's home and compute the measures of every trip group.
 
-    ``homes`` has user_id, home_city, home_airport_lat and home_airport_lon; the join is
-    inner, so groups of unknown customers drop out. Money is kept in exact whole units:
+    ``homes`` has user_id, home_city, home_airport_lat and home_airport_lon. With the
+    default inner join, groups of customers missing from ``homes`` drop out; with
+    ``how="left"`` they stay, with NULL home fields. Money is kept in exact whole units:
     gross amounts in cents, net amounts and savings in ten-thousandths of a dollar.
     Measures that only count for live rows are NULL on cancelled rows.
     """
@@ -197,7 +201,7 @@ def trip_measures(rows: DataFrame, homes: DataFrame, radius_km: float = 6371.0)
     legs = F.when(live & F.col("has_flight"), F.when(F.col("return_flight_booked"), 2).when(~F.col("return_flight_booked"), 1))
     home = (F.col("home_airport_lat"), F.col("home_airport_lon"))
     dest = (F.col("destination_airport_lat"), F.col("destination_airport_lon"))
-    joined = rows.join(homes, "user_id", "inner")
+    joined = rows.join(homes, "user_id", how)
     return joined.withColumns(
         {
             "flight_gross_c": fare_c,
