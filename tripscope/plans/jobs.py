@@ -233,3 +233,178 @@ def trip_distance_cosine(spark: SparkSession, root: str) -> DataFrame:
 def trip_distance_haversine(spark: SparkSession, root: str) -> DataFrame:
     seg = _seg(spark, root)
     return trips.trip_distance_table(trips.trip_measures(seg.trip_rows, _all_homes(seg)), "haversine")
+
+
+# --- data quality -----------------------------------------------------------------------
+
+
+def input_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import quality
+
+    tune_session(spark)
+    return quality.input_quality_report(load_tables(spark, root), DEFAULT.as_of)
+
+
+def unmatched_trips(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import quality
+
+    tune_session(spark)
+    t = load_tables(spark, root)
+    return quality.unmatched_trips(t.sessions, t.flights, t.hotels)
+
+
+def click_outlier_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import quality
+
+    seg = _seg(spark, root)
+    cohort = sessions.cohort_sessions(seg.clean_sessions, seg.cfg.cohort_start)
+    return quality.click_outlier_sessions(cohort, seg.tables.session_exclusions)
+
+
+# --- dashboard tables and exploration ---------------------------------------------------
+
+
+def segment_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import profiles
+
+    return profiles.segment_crosstab(customer_segments(spark, root))
+
+
+def rule_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import profiles
+
+    return profiles.rule_segment_profiles(customer_segments(spark, root))
+
+
+def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import profiles
+
+    return profiles.category_counts(customer_segments(spark, root))
+
+
+def feature_summary(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import explore
+
+    return explore.feature_summary(customer_segments(spark, root))
+
+
+def feature_summary_approx(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import explore
+
+    return explore.feature_summary(customer_segments(spark, root), approximate=True)
+
+
+def feature_histograms(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import explore
+
+    return explore.feature_histograms(customer_segments(spark, root), bins=DEFAULT.histogram_bins)
+
+
+def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import explore
+
+    return explore.feature_correlations(spark, customer_segments(spark, root))
+
+
+# --- clustering ---------------------------------------------------------------------------
+
+
+def _workflow(spark: SparkSession, root: str):
+    from tripscope.plans.workflow import SegmentClustering
+
+    return SegmentClustering(spark, customer_segments(spark, root))
+
+
+def prepare_features(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).standardised
+
+
+def pca_reduce(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).scores
+
+
+def pca_loadings(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).loadings_table()
+
+
+def pca_explained_variance(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).explained_variance_table()
+
+
+def elbow_curve(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).elbow_table()
+
+
+def silhouette_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).silhouette_table()
+
+
+def choose_k(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).choice_table()
+
+
+def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every active customer; the fitted model is saved beside the result."""
+    wf = _workflow(spark, root)
+    wf.model().save(spark, scratch_path(spark, "segmentation_model"))
+    return wf.clusters()
+
+
+def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).centroids_table()
+
+
+def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save a segmentation model, then score the customer table against the
+    loaded model without refitting and write the scored table."""
+    from tripscope.operators.clustering import SegmentationModel
+
+    wf = _workflow(spark, root)
+    model_path = scratch_path(spark, "segmentation_model")
+    wf.model().save(spark, model_path)
+    model = SegmentationModel.load(spark, model_path)
+    scored_path = scratch_path(spark, "segment_scores")
+    export.write_table(model.score(wf.segments), scored_path)
+    return spark.read.schema("user_id bigint, cluster int, distance double").parquet(scored_path)
+
+
+def cluster_projection_2d(spark: SparkSession, root: str) -> DataFrame:
+    return _workflow(spark, root).projection_2d()
+
+
+def segment_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import profiles
+
+    wf = _workflow(spark, root)
+    return profiles.segment_profiles(wf.segments, wf.clusters())
+
+
+def cluster_rule_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.operators import profiles
+
+    wf = _workflow(spark, root)
+    return profiles.cluster_rule_crosstab(wf.segments, wf.clusters())
+
+
+def segment_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """The whole workflow in one run: one row per chosen cluster with its size, share,
+    centre in the 2-D projection, and the run's k, silhouette, cost and component count."""
+    wf = _workflow(spark, root)
+    proj = wf.projection_2d()
+    total = wf.segments.count()
+    p = wf.final
+    return (
+        proj.groupBy("cluster")
+        .agg(F.count(F.lit(1)).alias("users"), F.avg("pc1").alias("pc1_mean"), F.avg("pc2").alias("pc2_mean"))
+        .select(
+            "cluster",
+            "users",
+            (F.col("users") / F.lit(float(total))).alias("share"),
+            "pc1_mean",
+            "pc2_mean",
+            F.lit(wf.best_k).alias("k"),
+            F.lit(p.silhouette).alias("silhouette"),
+            F.lit(p.wssse).alias("wssse"),
+            F.lit(wf.components.k).alias("k_pca"),
+        )
+    )
