@@ -408,3 +408,49 @@ def segment_clustering(spark: SparkSession, root: str) -> DataFrame:
             F.lit(wf.components.k).alias("k_pca"),
         )
     )
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+
+def _stream_tables(spark: SparkSession, root: str):
+    tune_session(spark)
+    return load_tables(spark, root)
+
+
+def sessions_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the visit log into the clean one-row-per-session log and return it."""
+    from tripscope.streaming import sessions_stream as st
+
+    _stream_tables(spark, root)
+    state = scratch_path(spark, "stream_dedup")
+    st.run(spark, root, state, st.dedup_handler(spark, state), glob="sessions.parquet")
+    return st.read_clean(spark, state)
+
+
+def trip_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.streaming import sessions_stream as st
+
+    _stream_tables(spark, root)
+    state = scratch_path(spark, "stream_trips")
+    st.run(spark, root, state, st.trip_status_handler(spark, state), glob="sessions.parquet")
+    return st.read_latest(spark, f"{state}/{st.TRIP_STATUS}", st.TRIP_STATUS_SCHEMA)
+
+
+def engagement_totals_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.streaming import sessions_stream as st
+
+    static = _stream_tables(spark, root)
+    state = scratch_path(spark, "stream_engagement")
+    st.run(spark, root, state, st.engagement_handler(spark, state, static), glob="sessions.parquet")
+    return st.read_latest(spark, f"{state}/{st.ENGAGEMENT}", st.ENGAGEMENT_SCHEMA)
+
+
+def customer_segments_stream(spark: SparkSession, root: str) -> DataFrame:
+    from tripscope.streaming import sessions_stream as st
+
+    static = _stream_tables(spark, root)
+    state = scratch_path(spark, "stream_segments")
+    st.record_as_of(spark, state, DEFAULT.as_of)
+    st.run(spark, root, state, st.segments_handler(spark, state, static), glob="sessions.parquet")
+    return st.read_latest(spark, f"{state}/{st.SEGMENTS}", segments.SEGMENTS_DDL)

@@ -30,9 +30,21 @@ from tripscope.sources.tables import TravelTables, load_tables
 class Segmentation:
     """Lazily built stages of the segmentation over one set of input tables."""
 
-    def __init__(self, tables: TravelTables, cfg: SegmentationConfig = DEFAULT):
+    def __init__(
+        self,
+        tables: TravelTables,
+        cfg: SegmentationConfig = DEFAULT,
+        sessions_are_clean: bool = False,
+        only_users: DataFrame | None = None,
+    ):
+        """``sessions_are_clean`` skips de-duplication for a log that already holds one
+        row per session_id; ``only_users`` (a frame of user_id) restricts the counted
+        sessions, and so every output, to those customers, as incremental refreshes do.
+        Cancellations are still counted over the whole log."""
         self.tables = tables
         self.cfg = cfg
+        self.sessions_are_clean = sessions_are_clean
+        self.only_users = only_users
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, cfg: SegmentationConfig = DEFAULT) -> "Segmentation":
@@ -41,6 +53,8 @@ class Segmentation:
 
     @cached_property
     def clean_sessions(self) -> DataFrame:
+        if self.sessions_are_clean:
+            return self.tables.sessions
         return sessions.deduplicate_sessions(self.tables.sessions)
 
     @cached_property
@@ -49,7 +63,10 @@ class Segmentation:
 
     @cached_property
     def counted_sessions(self) -> DataFrame:
-        return sessions.counted_sessions(self.clean_sessions, self.tables.session_exclusions, self.cfg.cohort_start)
+        counted = sessions.counted_sessions(self.clean_sessions, self.tables.session_exclusions, self.cfg.cohort_start)
+        if self.only_users is not None:
+            counted = counted.join(self.only_users.select("user_id").distinct(), "user_id", "left_semi")
+        return counted
 
     @cached_property
     def marked_sessions(self) -> DataFrame:
