@@ -76,10 +76,11 @@ def feature_summary(segments: DataFrame, features: list[str] = NUMERIC_FEATURES,
 def feature_histograms(segments: DataFrame, features: list[str] = NUMERIC_FEATURES, bins: int = 10) -> DataFrame:
     """Equal-width histograms of every feature over [min, max], the maximum in the last bin.
 
-    A value x falls in the bin whose bounds satisfy lower <= x < upper, with
-    lower = min + (bin - 1) * w and upper = lower + w; the first guess from
-    (x - min) / w is corrected against those exact bounds. A constant feature puts every
-    value in bin 1. Empty bins are listed with count 0.
+    Bin edges are min + i * w for i = 0..bins, so each bin's upper edge is the next bin's
+    lower edge and every value is counted exactly once: x falls in the bin with
+    lower <= x < upper. The first guess from (x - min) / w is corrected against the
+    computed edges. A constant feature puts every value in bin 1. Empty bins are listed
+    with count 0.
     """
     long = long_values(segments, features).where(F.col("value").isNotNull())
     ranges = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).withColumn(
@@ -96,7 +97,7 @@ def feature_histograms(segments: DataFrame, features: list[str] = NUMERIC_FEATUR
         F.when(F.col("w") <= 0, F.lit(1))
         .when(F.col("value") >= F.col("hi"), F.lit(bins))
         .when(F.col("value") < lower(F.col("b")), F.col("b") - 1)
-        .when(F.col("value") >= lower(F.col("b")) + F.col("w"), F.col("b") + 1)
+        .when(F.col("value") >= lower(F.col("b") + 1), F.col("b") + 1)
         .otherwise(F.col("b")),
     ).withColumn("b", F.least(F.greatest(F.col("b"), F.lit(1)), F.lit(bins)))
     counts = located.groupBy("feature", "b").agg(F.count(F.lit(1)).alias("count"))
@@ -107,7 +108,7 @@ def feature_histograms(segments: DataFrame, features: list[str] = NUMERIC_FEATUR
             "feature",
             F.col("b").alias("bin"),
             lower(F.col("b")).alias("lower"),
-            (lower(F.col("b")) + F.col("w")).alias("upper"),
+            lower(F.col("b") + 1).alias("upper"),
             F.coalesce(F.col("count"), F.lit(0).cast("long")).alias("count"),
         )
     )

@@ -123,21 +123,22 @@ def click_outlier_sessions(cohort: DataFrame, exclusions: DataFrame, fence: floa
     """Cohort sessions whose clicks exceed q3 + fence * (q3 - q1), flagged when listed.
 
     q1 and q3 are exact lower quartiles (the smallest click count with at least 25% and
-    75% of sessions at or below it); Spark's discrete percentile keeps one counter per
-    distinct click count, so the aggregation stays small whatever the number of sessions.
-    The two quartiles are the only values brought to the driver.
+    75% of sessions at or below it), found from counts per distinct click value. The two
+    quartiles are the only values brought to the driver.
     """
-    q = cohort.agg(
-        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY page_clicks)").alias("q1"),
-        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY page_clicks)").alias("q3"),
-    ).first()
+    from tripscope.operators.explore import exact_quartiles
+
+    values = cohort.select(F.lit("page_clicks").alias("feature"), F.col("page_clicks").cast("double").alias("value"))
+    q = exact_quartiles(values).first()
+    listed = exclusions.select("session_id").distinct().withColumn("listed", F.lit(True))
+    base = cohort.select("session_id", "user_id", "page_clicks")
     if q is None or q["q1"] is None:
-        return cohort.select("session_id", "user_id", "page_clicks", F.lit(False).alias("listed")).limit(0)
+        return base.join(listed, "session_id", "left").select(
+            "session_id", "user_id", "page_clicks", F.coalesce(F.col("listed"), F.lit(False)).alias("listed")
+        ).limit(0)
     threshold = float(q["q3"]) + fence * (float(q["q3"]) - float(q["q1"]))
-    listed = exclusions.select("session_id").distinct().withColumn("listed", F.lit(True))
     return (
-        cohort.where(F.col("page_clicks") > F.lit(threshold))
-        .select("session_id", "user_id", "page_clicks")
+        base.where(F.col("page_clicks") > F.lit(threshold))
         .join(listed, "session_id", "left")
         .select("session_id", "user_id", "page_clicks", F.coalesce(F.col("listed"), F.lit(False)).alias("listed"))
     )
