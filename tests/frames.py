@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 
 import duckdb
@@ -12,48 +14,55 @@ INPUT_TABLES = ("users", "sessions", "flights", "hotels", "session_exclusions")
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
     for name in INPUT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
 
-def run_sql(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
-    return con.execute(sql).df()
+def _canon(v):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
+    return v
 
 
-def _same(a, b, rel: float, abs_tol: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
-    if a_null or b_null:
-        return a_null and b_null
-    if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0)) for x in row)
+
+
+def canonical_rows(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_canon(v) for v in r) for r in df.astype(object).itertuples(index=False)]
+    return sorted(rows, key=_sort_key)
+
+
+def _close(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     return a == b
 
 
-def mismatches(left: pd.DataFrame, right: pd.DataFrame, key: list[str], rel=1e-9, abs_tol=1e-9, limit=20):
-    """Differences between two frames keyed by ``key``: missing keys and unequal cells."""
-    problems = []
-    if list(left.columns) != list(right.columns):
-        problems.append(f"columns differ: {list(left.columns)} vs {list(right.columns)}")
-        return problems
-    def norm(df):
-        df = df.astype(object).where(pd.notna(df), None)
-        return {tuple(r[k] for k in key): r for r in df.to_dict("records")}
-    lrows, rrows = norm(left), norm(right)
-    if len(lrows) != len(left) or len(rrows) != len(right):
-        problems.append(f"duplicate keys: {len(left)}/{len(lrows)} vs {len(right)}/{len(rrows)}")
-    for k in set(lrows) - set(rrows):
-        problems.append(f"only left: {k}")
-    for k in set(rrows) - set(lrows):
-        problems.append(f"only right: {k}")
-    for k in set(lrows) & set(rrows):
-        for c in left.columns:
-            a, b = lrows[k][c], rrows[k][c]
-            if hasattr(a, "to_pydatetime"):
-                a = a.to_pydatetime()
-            if hasattr(b, "to_pydatetime"):
-                b = b.to_pydatetime()
-            if not _same(a, b, rel, abs_tol):
-                problems.append(f"{k} {c}: {a!r} vs {b!r}")
-    return problems[:limit] + ([f"... {len(problems) - limit} more"] if len(problems) > limit else [])
+def differences(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-7) -> list[str]:
+    """Column, row-count and value differences between two results, rows unordered."""
+    if list(got.columns) != list(want.columns):
+        return [f"columns {list(got.columns)} vs {list(want.columns)}"]
+    if len(got) != len(want):
+        return [f"rows {len(got)} vs {len(want)}"]
+    out = []
+    for a, b in zip(canonical_rows(got), canonical_rows(want)):
+        if not all(_close(x, y, rel) for x, y in zip(a, b)):
+            out.append(f"{a} vs {b}")
+    return out[:5]

@@ -3,9 +3,10 @@
 Trip groups are joined to the customer's profile, then rolled up per customer in a
 single aggregation whose buffers are all fixed-width numbers, so Spark aggregates
 partially inside every map task before the shuffle; a customer holding a large share of
-the log costs one partial row per task. Exact distinct counts are computed in a second
-branch that first reduces to distinct (customer, kind, value) triples and then counts,
-so no per-customer set is ever held in memory.
+the log costs one partial row per task. The six exact distinct counts sit in the same
+aggregation: Spark rewrites them into an expansion by (customer, kind, value) that is
+de-duplicated by shuffling, so no per-customer set is ever held in memory and the trip
+pipeline runs once.
 """
 
 from __future__ import annotations
@@ -180,6 +181,15 @@ def _aggregates() -> list[Column]:
     ]
 
 
+def _distinct_aggregates(approximate: bool, rsd: float) -> list[Column]:
+    """Exact or sketched distinct counts over live rows, inside the same aggregation."""
+    out = []
+    for name, src in DIVERSITY.items():
+        value = _live(src)
+        out.append((F.approx_count_distinct(value, rsd) if approximate else F.count_distinct(value)).alias(name))
+    return out
+
+
 def _zero(c: Column, dtype: str = "double") -> Column:
     return F.coalesce(c.cast(dtype), F.lit(0).cast(dtype))
 
@@ -224,32 +234,6 @@ def _finish(agg: DataFrame) -> DataFrame:
     )
 
 
-def distinct_counts(measured: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Distinct hotels, groups, cities, destinations, airlines and routes per customer.
-
-    Exact mode reduces live rows to distinct (user_id, kind, value) triples, a shuffle
-    with map-side de-duplication, then counts triples per customer and kind. Approximate
-    mode uses HyperLogLog++ sketches of relative error ``rsd`` in one aggregation.
-    """
-    live = measured.where(F.col("live"))
-    if approximate:
-        return live.groupBy("user_id").agg(
-            *[F.approx_count_distinct(src, rsd).alias(name) for name, src in DIVERSITY.items()]
-        )
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(name).alias("kind"), F.col(src).alias("value")) for name, src in DIVERSITY.items()])
-    )
-    triples = (
-        live.select("user_id", pairs.alias("p"))
-        .select("user_id", "p.kind", "p.value")
-        .where(F.col("value").isNotNull())
-        .distinct()
-    )
-    return triples.groupBy("user_id").agg(
-        *[F.count(F.when(F.col("kind") == name, 1)).alias(name) for name in DIVERSITY]
-    )
-
-
 def customer_features(
     measured: DataFrame,
     profiles: DataFrame,
@@ -262,13 +246,8 @@ def customer_features(
     ``profiles`` from ``customer_profile``. Customers with fewer than ``min_sessions``
     counted sessions are dropped after the rollup.
     """
-    agg = measured.groupBy("user_id").agg(*_aggregates())
+    agg = measured.groupBy("user_id").agg(*_aggregates(), *_distinct_aggregates(approximate_distinct, 0.01))
     agg = agg.where(F.col("total_number_of_sessions") >= min_sessions)
-    diversity = distinct_counts(measured, approximate=approximate_distinct)
-    out = (
-        _finish(agg)
-        .join(diversity, "user_id", "left")
-        .join(profiles.select(*PROFILE_COLUMNS), "user_id", "inner")
-    )
+    out = _finish(agg).join(profiles.select(*PROFILE_COLUMNS), "user_id", "inner")
     out = out.withColumns({name: _zero(F.col(name), "long") for name in DIVERSITY})
     return out.select(*FEATURE_COLUMNS)

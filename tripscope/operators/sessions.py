@@ -60,24 +60,30 @@ def cancellation_counts(clean: DataFrame) -> DataFrame:
     return cancelled_trips(clean).groupBy("trip_id").agg(F.count(F.lit(1)).alias("n_cancel"))
 
 
-def mark_cancellations(counted: DataFrame, cancel_counts: DataFrame) -> DataFrame:
-    """Add ``n_cancel``, ``trip_cancelled`` and ``weight`` to every counted session.
+def mark_cancellation_parts(counted: DataFrame, cancel_counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counted sessions marked with ``n_cancel``, ``trip_cancelled`` and ``weight``, as
+    (browsing part, booked-trip part).
 
     A session of a trip cancelled n times counts n times downstream (``weight``), the
     booking session included; other sessions count once. Browsing rows (NULL trip_id)
     never match a trip, so they bypass the join: a NULL join key would otherwise send
     the whole browsing log, most of the rows, to a single partition.
     """
-    browsing = counted.where(F.col("trip_id").isNull()).withColumn("n_cancel", F.lit(0).cast("long"))
-    trips = counted.where(F.col("trip_id").isNotNull()).join(cancel_counts, "trip_id", "left")
-    trips = trips.withColumn("n_cancel", F.coalesce(F.col("n_cancel"), F.lit(0).cast("long")))
-    marked = browsing.unionByName(trips)
-    return marked.withColumns(
-        {
-            "trip_cancelled": F.col("n_cancel") > 0,
-            "weight": F.greatest(F.col("n_cancel"), F.lit(1).cast("long")),
-        }
-    )
+    def mark(df: DataFrame) -> DataFrame:
+        n = F.coalesce(F.col("n_cancel"), F.lit(0).cast("long"))
+        return df.withColumns(
+            {"n_cancel": n, "trip_cancelled": n > 0, "weight": F.greatest(n, F.lit(1).cast("long"))}
+        )
+
+    browsing = mark(counted.where(F.col("trip_id").isNull()).withColumn("n_cancel", F.lit(0).cast("long")))
+    trips = mark(counted.where(F.col("trip_id").isNotNull()).join(cancel_counts, "trip_id", "left"))
+    return browsing, trips.select(*browsing.columns)
+
+
+def mark_cancellations(counted: DataFrame, cancel_counts: DataFrame) -> DataFrame:
+    """Every counted session with its cancellation marks (see ``mark_cancellation_parts``)."""
+    browsing, trips = mark_cancellation_parts(counted, cancel_counts)
+    return browsing.unionByName(trips)
 
 
 def session_micros(sessions: DataFrame) -> DataFrame:

@@ -74,16 +74,16 @@ class UserTrips:
         return self.browsing.unionByName(self.booked)
 
 
-def user_trip_parts(marked: DataFrame) -> UserTrips:
+def user_trip_parts(marked_browsing: DataFrame, marked_booked: DataFrame) -> UserTrips:
     """Roll marked counted sessions up to trip groups (see the module docstring).
 
-    Counts, clicks and minutes of a cancelled trip are multiplied by how many times it
-    was cancelled (``weight``); flags, rates and the reservation date only come from live
-    trips. Minutes are summed exactly in microseconds and rounded per group to 2 dp.
+    Takes the browsing and booked-trip parts of the marked sessions. Counts, clicks and
+    minutes of a cancelled trip are multiplied by how many times it was cancelled
+    (``weight``); flags, rates and the reservation date only come from live trips.
+    Minutes are summed exactly in microseconds and rounded per group to 2 dp.
     """
-    measures = _session_measures(marked)
-    browsing = _rollup(measures.where(F.col("trip_id").isNull()))
-    booked = _rollup(measures.where(F.col("trip_id").isNotNull()))
+    browsing = _rollup(_session_measures(marked_browsing))
+    booked = _rollup(_session_measures(marked_booked))
     return UserTrips(browsing=browsing, booked=booked)
 
 

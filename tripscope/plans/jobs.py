@@ -23,7 +23,8 @@ from tripscope.sources.tables import load_tables, read_table
 
 
 def _seg(spark: SparkSession, root: str) -> Segmentation:
-    return Segmentation.from_path(spark, root)
+    """The segmentation stages, with the clean log written once under the checkpoint folder."""
+    return Segmentation.from_path(spark, root, clean_path=scratch_path(spark, "sessions_clean"))
 
 
 def segments_schema() -> StructType:

@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripscope.config import DEFAULT, SegmentationConfig
 from tripscope.operators import customers, features, reservations, segments, sessions, trips
 from tripscope.session import tune_session
+from tripscope.sources.export import read_table as read_written
+from tripscope.sources.export import write_table
+from tripscope.sources.schemas import SESSIONS
 from tripscope.sources.tables import TravelTables, load_tables
 
 
@@ -36,6 +39,7 @@ class Segmentation:
         cfg: SegmentationConfig = DEFAULT,
         sessions_are_clean: bool = False,
         only_users: DataFrame | None = None,
+        clean_path: str | None = None,
     ):
         """``sessions_are_clean`` skips de-duplication for a log that already holds one
         row per session_id; ``only_users`` (a frame of user_id) restricts the counted
@@ -45,17 +49,25 @@ class Segmentation:
         self.cfg = cfg
         self.sessions_are_clean = sessions_are_clean
         self.only_users = only_users
+        self.clean_path = clean_path
 
     @classmethod
-    def from_path(cls, spark: SparkSession, root: str, cfg: SegmentationConfig = DEFAULT) -> "Segmentation":
+    def from_path(
+        cls, spark: SparkSession, root: str, cfg: SegmentationConfig = DEFAULT, clean_path: str | None = None
+    ) -> "Segmentation":
         tune_session(spark)
-        return cls(load_tables(spark, root), cfg)
+        return cls(load_tables(spark, root), cfg, clean_path=clean_path)
 
     @cached_property
     def clean_sessions(self) -> DataFrame:
         if self.sessions_are_clean:
             return self.tables.sessions
-        return sessions.deduplicate_sessions(self.tables.sessions)
+        clean = sessions.deduplicate_sessions(self.tables.sessions)
+        if self.clean_path is None:
+            return clean
+        spark = clean.sparkSession
+        write_table(clean, self.clean_path)
+        return read_written(spark, self.clean_path, SESSIONS)
 
     @cached_property
     def cancel_counts(self) -> DataFrame:
@@ -68,13 +80,18 @@ class Segmentation:
             counted = counted.join(self.only_users.select("user_id").distinct(), "user_id", "left_semi")
         return counted
 
+    @cached_property
+    def marked_parts(self) -> tuple[DataFrame, DataFrame]:
+        return sessions.mark_cancellation_parts(self.counted_sessions, self.cancel_counts)
+
     @cached_property
     def marked_sessions(self) -> DataFrame:
-        return sessions.mark_cancellations(self.counted_sessions, self.cancel_counts)
+        browsing, booked = self.marked_parts
+        return browsing.unionByName(booked)
 
     @cached_property
     def trip_parts(self) -> trips.UserTrips:
-        return trips.user_trip_parts(self.marked_sessions)
+        return trips.user_trip_parts(*self.marked_parts)
 
     @cached_property
     def reservations(self) -> DataFrame:
