@@ -153,12 +153,37 @@ def nearest(points: Column, centroids: list[list[float]]) -> tuple[Column, Colum
     return (F.array_position(d, best) - 1).cast("int"), best
 
 
-def member_means(assigned: DataFrame, dims: int) -> dict[int, tuple[int, list[float]]]:
-    """Size and mean of each cluster (k rows reach the driver)."""
-    rows = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(F.col("components")[i]).alias(f"c{i}") for i in range(dims)]
-    ).collect()
-    return {r["cluster"]: (r["n"], [float(r[f"c{i}"]) for i in range(dims)]) for r in rows}
+def _lloyd_pass(
+    scores: DataFrame, dims: int, centres: list[list[float]], previous: tuple[list[list[float]], list[int]] | None
+) -> dict[int, tuple[int, list[float], float, int]]:
+    """One pass over the scores: every point goes to its nearest of ``centres``; per
+    cluster come back its size, mean, squared distance to its centre and the number of
+    points that changed cluster since the previous centres (k rows reach the driver).
+
+    ``previous`` is (the previous centres, for each current centre the index of the
+    previous cluster it is the mean of)."""
+    idx, best = nearest(F.col("components"), centres)
+    if previous is None:
+        moved = F.lit(0)
+    else:
+        before, origin = previous
+        was = nearest(F.col("components"), before)[0]
+        moved = (F.element_at(F.array(*[F.lit(o) for o in origin]), idx + 1) != was).cast("int")
+    rows = (
+        scores.select(idx.alias("cluster"), best.alias("d2"), moved.alias("moved"), "components")
+        .groupBy("cluster")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("d2").alias("d2"),
+            F.sum("moved").alias("moved"),
+            *[F.avg(F.col("components")[i]).alias(f"c{i}") for i in range(dims)],
+        )
+        .collect()
+    )
+    return {
+        r["cluster"]: (r["n"], [float(r[f"c{i}"]) for i in range(dims)], float(r["d2"]), int(r["moved"]))
+        for r in rows
+    }
 
 
 @dataclass
@@ -176,42 +201,32 @@ def kmeans_partition(scores: DataFrame, k: int, seed: int = 42, max_iter: int =
     """k-means of the score vectors, numbered by decreasing size (ties: smaller first
     coordinate of the mean).
 
-    MLlib fits the model; the assignment is then checked against the members' means and
-    reassigned until every customer is nearest its own cluster's mean, the fixed point of
-    Lloyd's iteration, which is what makes the reported means and costs consistent.
+    MLlib fits the model; Lloyd rounds then continue from its centres until no customer
+    changes cluster, so every customer is nearest its own cluster's mean and the reported
+    means and costs agree with the assignment. Each round is one aggregation over the
+    (checkpointed) scores with the centres as literals, so the plan does not grow.
     """
     dims = len(scores.select("components").first()["components"])
     vec = scores.withColumn("vec", array_to_vector("components"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="cluster").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = scores.withColumn("cluster", nearest(F.col("components"), centres)[0])
-    for _ in range(polish_rounds):
-        stats = member_means(assigned, dims)
-        order = sorted(stats)
-        centres = [stats[c][1] for c in order]
-        idx, _ = nearest(F.col("components"), centres)
-        remap = F.create_map(*[x for i, c in enumerate(order) for x in (F.lit(i), F.lit(c))])
-        moved = assigned.withColumn("_new", F.element_at(remap, idx))
-        if moved.where(F.col("_new") != F.col("cluster")).limit(1).count() == 0:
+    previous = None
+    for round_no in range(polish_rounds + 1):
+        stats = _lloyd_pass(scores, dims, centres, previous)
+        settled = previous is not None and sum(s[3] for s in stats.values()) == 0
+        if settled or round_no == polish_rounds:
             break
-        assigned = moved.select("user_id", "components", F.col("_new").alias("cluster"))
-    stats = member_means(assigned, dims)
-    order = sorted(stats, key=lambda c: (-stats[c][0], stats[c][1][0] if dims else 0.0, c))
-    renumber = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    assigned = assigned.withColumn("cluster", F.element_at(renumber, F.col("cluster")).cast("int"))
-    centroids = [stats[c][1] for c in order]
+        origin = sorted(stats)
+        previous = (centres, origin)
+        centres = [stats[c][1] for c in origin]
+    # ``stats`` holds the clusters of the points nearest ``centres``, keyed by centre index.
+    order = sorted(stats, key=lambda c: (-stats[c][0], centres[c][0] if dims else 0.0, c))
+    renumber = F.array(*[F.lit(order.index(c) if c in stats else -1) for c in range(len(centres))])
+    idx, _ = nearest(F.col("components"), centres)
+    assigned = scores.withColumn("cluster", F.element_at(renumber, idx + 1).cast("int"))
+    centroids = [centres[c] for c in order]
     sizes = [stats[c][0] for c in order]
-    centre_map = F.create_map(
-        *[x for i, c in enumerate(centroids) for x in (F.lit(i), F.array(*[F.lit(v) for v in c]))]
-    )
-    per = (
-        assigned.groupBy("cluster")
-        .agg(F.sum(squared_distance(F.col("components"), F.element_at(centre_map, F.col("cluster")))).alias("w"))
-        .collect()
-    )
-    cluster_wssse = [0.0] * len(order)
-    for r in per:
-        cluster_wssse[r["cluster"]] = float(r["w"])
+    cluster_wssse = [stats[c][2] for c in order]
     return Partition(k, assigned, centroids, sizes, float(sum(cluster_wssse)), cluster_wssse)
 
 
