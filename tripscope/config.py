@@ -32,6 +32,8 @@ class SegmentationConfig:
     k_values: tuple[int, ...] = (2, 3, 4, 5, 6, 7, 8)
     seed: int = 42
     kmeans_max_iter: int = 100
+    # How many values of k are fitted at once, each as its own Spark jobs.
+    sweep_parallelism: int = 4
     histogram_bins: int = 10
 
 

@@ -9,6 +9,7 @@ executor only costs the rereads.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,14 +50,24 @@ class SegmentClustering:
     def scores(self) -> DataFrame:
         return cl.project(self.standardised, self.kept_loadings()).checkpoint(eager=True)
 
+    def _fit(self, k: int) -> cl.Partition:
+        part = cl.kmeans_partition(self.scores, k, self.cfg.seed, self.cfg.kmeans_max_iter)
+        part.silhouette = cl.silhouette(part)
+        return part
+
     @cached_property
     def sweep(self) -> dict[int, cl.Partition]:
-        out = {}
-        for k in self.cfg.k_values:
-            part = cl.kmeans_partition(self.scores, k, self.cfg.seed, self.cfg.kmeans_max_iter)
-            part.silhouette = cl.silhouette(part)
-            out[k] = part
-        return out
+        """One partition per k. The fits are independent, so several run as concurrent
+        Spark jobs over the same checkpointed scores; each keeps its own seed, so the
+        result does not depend on the parallelism."""
+        self.scores  # checkpointed once, before the concurrent fits share it
+        ks = list(self.cfg.k_values)
+        workers = max(1, min(self.cfg.sweep_parallelism, len(ks)))
+        if workers == 1:
+            return {k: self._fit(k) for k in ks}
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            parts = list(pool.map(self._fit, ks))
+        return dict(zip(ks, parts))
 
     @cached_property
     def best_k(self) -> int:
