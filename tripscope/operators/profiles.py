@@ -93,3 +93,36 @@ def cluster_rule_crosstab(segments: DataFrame, clusters: DataFrame) -> DataFrame
     rows = _label_rows(joined, ["cluster"])
     counts = rows.groupBy("cluster", "segmentation", "label").agg(F.count(F.lit(1)).alias("users"))
     return counts.withColumn("share_of_cluster", _share(F.col("users"), ["cluster", "segmentation"]))
+
+
+def segment_spend_share(segments: DataFrame) -> DataFrame:
+    """Per rule label: customers, kept trips and net flight and hotel spend, each beside
+    its share of the whole, so a segment can be sized by value as well as headcount.
+    A share is NULL when the whole is zero."""
+    measures = {
+        "trips": "total_trips",
+        "flight_spend": "total_paid_for_flights_after_disc",
+        "hotel_spend": "total_paid_for_hotels_after_disc",
+    }
+    sums = (
+        _label_rows(segments, list(measures.values()))
+        .groupBy("segmentation", "label")
+        .agg(F.count(F.lit(1)).alias("users"), *[F.sum(src).alias(name) for name, src in measures.items()])
+    )
+    whole = Window.partitionBy("segmentation")
+
+    def share(name: str) -> Column:
+        return F.try_divide(F.col(name), F.sum(name).over(whole)).cast("double")
+
+    return sums.select(
+        "segmentation",
+        "label",
+        "users",
+        share("users").alias("user_share"),
+        "trips",
+        share("trips").alias("trip_share"),
+        "flight_spend",
+        share("flight_spend").alias("flight_spend_share"),
+        "hotel_spend",
+        share("hotel_spend").alias("hotel_spend_share"),
+    )

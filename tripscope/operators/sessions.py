@@ -134,3 +134,36 @@ def sessions_with_users(counted: DataFrame, users: DataFrame) -> DataFrame:
             "home_airport", "birthdate", "sign_up_date",
         )
     )
+
+
+def monthly_engagement(counted: DataFrame, active: DataFrame) -> DataFrame:
+    """Per active customer and calendar month of their counted sessions: sessions, page
+    clicks, minutes on site, booking sessions (with a trip, not a cancellation) and
+    cancellation sessions.
+
+    ``active`` holds the user_id of the customers to report. The counts are rolled up per
+    (customer, month) with partial aggregation in every map task, so a customer with a
+    very long history adds one row per month and task to the shuffle; only then is the
+    small result restricted to the active customers.
+    """
+    cancelled = F.coalesce(F.col("cancellation"), F.lit(False))
+    monthly = (
+        session_micros(counted)
+        .groupBy("user_id", F.date_trunc("month", F.col("session_start")).cast("date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.coalesce(F.sum("page_clicks"), F.lit(0).cast("long")).alias("page_clicks"),
+            F.coalesce(F.sum("duration_us"), F.lit(0).cast("long")).alias("_us"),
+            F.count(F.when(F.col("trip_id").isNotNull() & ~cancelled, 1)).alias("bookings"),
+            F.count(F.when(cancelled, 1)).alias("cancellations"),
+        )
+    )
+    return monthly.join(active.select("user_id"), "user_id", "left_semi").select(
+        "user_id",
+        "month",
+        "sessions",
+        "page_clicks",
+        (F.col("_us") / F.lit(float(MICROS_PER_MINUTE))).alias("minutes"),
+        "bookings",
+        "cancellations",
+    )

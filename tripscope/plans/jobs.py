@@ -277,6 +277,20 @@ def rule_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.rule_segment_profiles(customer_segments(spark, root))
 
 
+def segment_spend_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each rule label's share of customers, trips and net flight and hotel spend."""
+    from tripscope.operators import profiles
+
+    return profiles.segment_spend_share(customer_segments(spark, root))
+
+
+def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, clicks, minutes, bookings and cancellations per active customer and
+    calendar month, for seasonal profiles of the segments."""
+    seg = _seg(spark, root)
+    return sessions.monthly_engagement(seg.counted_sessions, seg.customer_features)
+
+
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.operators import profiles
 
