@@ -82,3 +82,33 @@ def test_saved_model_reproduces_assignment(spark, blobs, tmp_path):
     table = blobs.select("user_id", F.col("components")[0].alias("x"), F.col("components")[1].alias("y"))
     scored = {r["user_id"]: r["cluster"] for r in loaded.score(table).collect()}
     assert scored == {r["user_id"]: r["cluster"] for r in part.assigned.collect()}
+
+
+def _brute_force_ari(a: list[int], b: list[int]) -> float:
+    """Adjusted Rand index from its definition: agreement over every pair of points."""
+    from itertools import combinations
+    from math import comb
+
+    n = len(a)
+    index = sum(1 for i, j in combinations(range(n), 2) if a[i] == a[j] and b[i] == b[j])
+    same_a = sum(comb(a.count(x), 2) for x in set(a))
+    same_b = sum(comb(b.count(x), 2) for x in set(b))
+    expected = same_a * same_b / comb(n, 2)
+    top = (same_a + same_b) / 2
+    return 1.0 if top == expected else (index - expected) / (top - expected)
+
+
+@pytest.mark.parametrize(
+    "a, b",
+    [
+        ([0, 0, 1, 1, 2, 2], [5, 5, 3, 3, 4, 4]),
+        ([0, 0, 0, 1, 1, 1], [0, 0, 1, 1, 2, 2]),
+        ([0, 0, 1, 1], [0, 0, 1, 2]),
+        ([0, 1, 0, 1, 0, 1, 2], [1, 1, 0, 0, 2, 2, 2]),
+        ([0, 0, 0], [0, 0, 0]),
+    ],
+)
+def test_adjusted_rand_index_matches_pair_count(spark, a, b):
+    first = spark.createDataFrame(list(enumerate(a)), "user_id long, cluster int")
+    second = spark.createDataFrame(list(enumerate(b)), "user_id long, cluster int")
+    assert cl.adjusted_rand_index(first, second) == pytest.approx(_brute_force_ari(a, b))

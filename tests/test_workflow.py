@@ -50,3 +50,14 @@ def test_three_groups_found(spark, segments):
     assert sorted(wf.final.sizes, reverse=True) == [6, 5, 5]
     table = wf.centroids_table().collect()
     assert sum(r["users"] for r in table) == 16
+
+
+def test_stability_across_seeds(spark, segments):
+    cfg = replace(DEFAULT, k_values=(2, 3, 4), sweep_parallelism=2, stability_seeds=(1, 2, 3))
+    wf = SegmentClustering(spark, segments, cfg, features=["a", "b", "c"])
+    rows = wf.stability_table().orderBy("seed").collect()
+    assert [r["seed"] for r in rows] == [1, 2, 3]
+    assert all(r["k"] == 3 for r in rows)
+    # Three well-separated groups come out the same from any start.
+    assert [r["adjusted_rand_index"] for r in rows] == pytest.approx([1.0, 1.0, 1.0])
+    assert [r["wssse"] for r in rows] == pytest.approx([wf.final.wssse] * 3)

@@ -34,6 +34,8 @@ class SegmentationConfig:
     kmeans_max_iter: int = 100
     # How many values of k are fitted at once, each as its own Spark jobs.
     sweep_parallelism: int = 4
+    # Further k-means seeds whose assignments are compared with the published one.
+    stability_seeds: tuple[int, ...] = (1, 2, 3, 4, 5)
     histogram_bins: int = 10
 
 

@@ -241,6 +241,43 @@ def silhouette(partition: Partition) -> float:
     return float(evaluator.evaluate(vec))
 
 
+def adjusted_rand_index(first: DataFrame, second: DataFrame) -> float:
+    """Adjusted Rand index of two assignments (user_id, cluster) of the same customers:
+    1 for the same grouping under any numbering, about 0 for chance agreement.
+
+    The customers are joined on user_id and counted per pair of clusters; only that
+    contingency table (at most k x k cells) reaches the driver."""
+    rows = (
+        first.select("user_id", F.col("cluster").alias("a"))
+        .join(second.select("user_id", F.col("cluster").alias("b")), "user_id")
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    return _ari_from_cells([(r["a"], r["b"], int(r["n"])) for r in rows])
+
+
+def _pairs(n: int) -> float:
+    return n * (n - 1) / 2.0
+
+
+def _ari_from_cells(cells: list[tuple[int, int, int]]) -> float:
+    rows: dict[int, int] = {}
+    cols: dict[int, int] = {}
+    for a, b, n in cells:
+        rows[a] = rows.get(a, 0) + n
+        cols[b] = cols.get(b, 0) + n
+    total = sum(n for _, _, n in cells)
+    index = sum(_pairs(n) for _, _, n in cells)
+    row_pairs = sum(_pairs(n) for n in rows.values())
+    col_pairs = sum(_pairs(n) for n in cols.values())
+    expected = row_pairs * col_pairs / _pairs(total) if total > 1 else 0.0
+    top = (row_pairs + col_pairs) / 2.0
+    if top == expected:
+        return 1.0
+    return (index - expected) / (top - expected)
+
+
 def choose_k(results: dict[int, tuple[float, float]]) -> int:
     """k with the highest silhouette, the smaller k on ties. ``results``: k -> (silhouette, wssse)."""
     return sorted(results, key=lambda k: (-results[k][0], k))[0]

@@ -401,6 +401,12 @@ def cluster_rule_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return profiles.cluster_rule_crosstab(wf.segments, wf.clusters())
 
 
+def cluster_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How far the data-driven segments depend on the k-means seed: one row per further
+    seed with its cost and adjusted Rand index against the published assignment."""
+    return _workflow(spark, root).stability_table()
+
+
 def segment_clustering(spark: SparkSession, root: str) -> DataFrame:
     """The whole workflow in one run: one row per chosen cluster with its size, share,
     centre in the 2-D projection, and the run's k, silhouette, cost and component count."""

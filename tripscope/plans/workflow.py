@@ -117,6 +117,23 @@ class SegmentClustering:
         rows = [(i, p.sizes[i], p.centroids[i], p.cluster_wssse[i]) for i in range(len(p.sizes))]
         return self.spark.createDataFrame(rows, "cluster int, users bigint, centroid array<double>, wssse double")
 
+    def stability_table(self) -> DataFrame:
+        """k-means at the chosen k refitted from each of the further seeds: its cost and
+        the adjusted Rand index of its assignment against the published one. Values near
+        1 mean the segments do not hinge on the starting centres."""
+        k = self.best_k
+        published = self.clusters()
+
+        def refit(seed: int) -> tuple[int, int, float, float]:
+            part = cl.kmeans_partition(self.scores, k, seed, self.cfg.kmeans_max_iter)
+            return seed, k, part.wssse, cl.adjusted_rand_index(published, part.assigned)
+
+        seeds = list(self.cfg.stability_seeds)
+        workers = max(1, min(self.cfg.sweep_parallelism, len(seeds)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            rows = list(pool.map(refit, seeds))
+        return self.spark.createDataFrame(rows, "seed int, k int, wssse double, adjusted_rand_index double")
+
     def projection_2d(self) -> DataFrame:
         c = self.components
         first_two = c.loadings[:, : min(2, c.loadings.shape[1])].T.tolist()
