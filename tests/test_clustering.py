@@ -112,3 +112,11 @@ def test_adjusted_rand_index_matches_pair_count(spark, a, b):
     first = spark.createDataFrame(list(enumerate(a)), "user_id long, cluster int")
     second = spark.createDataFrame(list(enumerate(b)), "user_id long, cluster int")
     assert cl.adjusted_rand_index(first, second) == pytest.approx(_brute_force_ari(a, b))
+
+
+def test_agreement_of_partitions_matches_join(blobs):
+    three = cl.kmeans_partition(blobs, 3, seed=42)
+    two = cl.kmeans_partition(blobs, 2, seed=7)
+    by_join = cl.adjusted_rand_index(three.assigned, two.assigned)
+    assert cl.agreement(blobs, three, two) == pytest.approx(by_join)
+    assert cl.agreement(blobs, three, three) == pytest.approx(1.0)

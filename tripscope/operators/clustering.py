@@ -195,6 +195,7 @@ class Partition:
     wssse: float
     cluster_wssse: list[float] = field(default_factory=list)
     silhouette: float | None = None
+    label: Column | None = None  # the cluster number as an expression over the scores
 
 
 def kmeans_partition(scores: DataFrame, k: int, seed: int = 42, max_iter: int = 100, polish_rounds: int = 20) -> Partition:
@@ -223,11 +224,12 @@ def kmeans_partition(scores: DataFrame, k: int, seed: int = 42, max_iter: int =
     order = sorted(stats, key=lambda c: (-stats[c][0], centres[c][0] if dims else 0.0, c))
     renumber = F.array(*[F.lit(order.index(c) if c in stats else -1) for c in range(len(centres))])
     idx, _ = nearest(F.col("components"), centres)
-    assigned = scores.withColumn("cluster", F.element_at(renumber, idx + 1).cast("int"))
+    label = F.element_at(renumber, idx + 1).cast("int")
+    assigned = scores.withColumn("cluster", label)
     centroids = [centres[c] for c in order]
     sizes = [stats[c][0] for c in order]
     cluster_wssse = [stats[c][2] for c in order]
-    return Partition(k, assigned, centroids, sizes, float(sum(cluster_wssse)), cluster_wssse)
+    return Partition(k, assigned, centroids, sizes, float(sum(cluster_wssse)), cluster_wssse, label=label)
 
 
 def silhouette(partition: Partition) -> float:
@@ -257,6 +259,18 @@ def adjusted_rand_index(first: DataFrame, second: DataFrame) -> float:
     return _ari_from_cells([(r["a"], r["b"], int(r["n"])) for r in rows])
 
 
+def agreement(scores: DataFrame, first: Partition, second: Partition) -> float:
+    """Adjusted Rand index of two partitions of the same scores, from one scan: both
+    cluster numbers are expressions over the scores, so no join is needed."""
+    rows = (
+        scores.select(first.label.alias("a"), second.label.alias("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    return _ari_from_cells([(r["a"], r["b"], int(r["n"])) for r in rows])
+
+
 def _pairs(n: int) -> float:
     return n * (n - 1) / 2.0
 

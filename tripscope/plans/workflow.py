@@ -122,11 +122,11 @@ class SegmentClustering:
         the adjusted Rand index of its assignment against the published one. Values near
         1 mean the segments do not hinge on the starting centres."""
         k = self.best_k
-        published = self.clusters()
+        published = self.final
 
         def refit(seed: int) -> tuple[int, int, float, float]:
             part = cl.kmeans_partition(self.scores, k, seed, self.cfg.kmeans_max_iter)
-            return seed, k, part.wssse, cl.adjusted_rand_index(published, part.assigned)
+            return seed, k, part.wssse, cl.agreement(self.scores, published, part)
 
         seeds = list(self.cfg.stability_seeds)
         workers = max(1, min(self.cfg.sweep_parallelism, len(seeds)))
