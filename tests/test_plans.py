@@ -52,3 +52,18 @@ def test_export_replaces_and_keeps_two_places(spark, data_dir):
     first = jobs.feature_export(spark, f"{data_dir}/sf0.001")
     assert first.count() == jobs.customer_segments(spark, f"{data_dir}/sf0.001").count()
     assert first.columns[0] == "user_id" and len(first.columns) == 60
+
+
+def test_monthly_engagement_aggregates_before_shuffling(spark, data_dir, scratch):
+    from tripscope.operators import sessions
+
+    seg = Segmentation.from_path(spark, f"{data_dir}/sf0.001", clean_path=f"{scratch}/clean")
+    df = sessions.monthly_engagement(seg.counted_sessions, seg.customer_features)
+    plan = _plan(df)
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan
+    # The month rollup is partial inside the map tasks, before its exchange on the keys.
+    assert any("HashAggregate" in line and "partial_count" in line for line in plan.splitlines())
+    scans = [s for s in _scans(df) if "/clean" in s and "page_clicks" in s]
+    assert scans and all("GreaterThanOrEqual(session_start" in s for s in scans)
+    assert all("flight_discount_amount" not in s for s in scans)
