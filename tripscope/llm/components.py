@@ -24,7 +24,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
 
 
 def connected_components(staging: Staging, links: DataFrame) -> DataFrame:
-    """Links (a, b) of longs to (node, root): the smallest node that each linked node reaches.
+    """Links (a, b) of longs to (node, root): the smallest node that each linked node reaches, roots included.
 
     Nodes that no link joins to another node, and links with a NULL end, are left out.
     """
@@ -35,7 +35,8 @@ def connected_components(staging: Staging, links: DataFrame) -> DataFrame:
     while True:
         digest = state.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
         if digest == seen:
-            return state.select("node", F.col("parent").alias("root"))
+            roots = state.select(F.col("parent").alias("node")).distinct()
+            return state.union(roots.select("node", "node")).toDF("node", "root")
         seen = digest
         after = staging.write(_star(_star(state, True), False), "links")
         staging.drop(state)
