@@ -138,17 +138,16 @@ def _search(batches: Iterator[pa.RecordBatch], w: Windows) -> Iterator[pa.Record
                     change[b + 1] -= 1
                 runs[row + k] = np.flatnonzero(np.diff(np.cumsum(change) > 0)).tolist()
                 items[row + k] = sorted({*items[row + k], *(w.names[i] for i in np.unique(w.item[window[own]]))})
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text"), pa.array(counts), pa.array(runs, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))],
-            ["doc_id", "text", "n_words", "runs", "items"])
+        new = [pa.array(counts), pa.array(runs, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-3], *new], batch.schema.names)
 
 
-def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
+def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, size: int = 13, keep: tuple[str, ...] = ()) -> DataFrame:
     """Mark the words of each document that lie in a benchmark window.
 
     Words are runs of ASCII letters and digits and characters beyond ASCII, with A-Z
     lower-cased. A window is ``size`` consecutive words of an item, or the whole of a shorter
-    item. Returns, one row per input row, doc_id, text, n_words, n_hit (words in windows),
+    item. Returns, one row per input row, doc_id, text, the columns in keep, n_words, n_hit (words in windows),
     runs (start and end word of every stretch of hit words) and items (names of the items
     found, sorted as strings). Items without words or without an item_id are never found;
     a text that is NULL or has no words has no hits. Other columns are ignored.
@@ -156,13 +155,13 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     The benchmark is taken in blocks of at most BLOCK_BYTES, each sent to all tasks; one
     pass over a document serves one block.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *keep)
     benchmark = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text").distinct()
     n_bytes = benchmark.agg(F.sum(F.octet_length("text") + 40)).first()[0] or 0
     parts = n_bytes // BLOCK_BYTES + 1
     found = docs.withColumns({
         "n_words": F.lit(0).cast("long"), "runs": F.array().cast("array<long>"), "items": F.array().cast("array<string>")})
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words long, runs array<long>, items array<string>"
+    schema = found.schema
     for part in range(parts):
         block = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text")
         windows = cut_windows([(r.item_id, r.text) for r in block.toLocalIterator()], size)
@@ -190,7 +189,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(batch.num_rows, np.int64)
         for row, end, _, first in _words(batch.column("text")):
             counts[row:end] = np.diff(first)
-        yield batch.set_column(2, "n_words", pa.array(counts))
+        yield batch.set_column(batch.num_columns - 3, "n_words", pa.array(counts))
 
 
 def is_contaminated(n_words: str = "n_words", n_hit: str = "n_hit"):

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tripscope.llm.byte_text import text_slices
 
@@ -129,16 +130,16 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score (0 to 1, the share of the best language) to doc_id and text.
+def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add lang_pred and score (0 to 1, the share of the best language) to doc_id, text and the columns in keep.
 
     Texts that are NULL or have no letter get ``und`` and score 0, as do all texts under a
     model without languages. Ties go to the language that comes first by name.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *keep)
     shared = spark.sparkContext.broadcast(model)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, lang_pred string, score double"
-    return docs.mapInArrow(lambda it: _identify(it, shared.value), schema)
+    return docs.mapInArrow(
+        lambda it: _identify(it, shared.value), StructType([*docs.schema, *StructType.fromDDL("lang_pred string, score double")]))
 
 
 def fold(parts: int):

@@ -17,6 +17,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from tripscope.llm.byte_text import prefix_sums, span_hashes, text_slices
 from tripscope.llm.staging import Staging
@@ -227,17 +228,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])) if runs else data)
             removed.append(len(data) - len(kept[-1]))
             merged.append([x for run in runs for x in run])
+        rest = [k for k, name in enumerate(batch.schema.names) if name not in ("text", "spans")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(merged, pa.list_(pa.int64()))],
-            ["doc_id", "text", "kept", "n_removed", "runs"])
+            [*(batch.column(k) for k in rest), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(merged, pa.list_(pa.int64()))],
+            [*(batch.schema.names[k] for k in rest), "kept", "n_removed", "runs"])
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut out repeated strings; the first occurrence of each stays.
 
     Texts are taken as UTF-8 bytes (NULL: empty) in the order of doc_id; rows with a NULL
-    doc_id come last. Returns, one row per input row, doc_id, text, kept (the remaining
-    bytes), n_removed and runs (start and end of each removed stretch). Strings are judged
+    doc_id come last. Returns, one row per input row, doc_id, the columns in keep, kept (the
+    remaining bytes; a cut can fall inside a character), n_removed and runs (start and end of each removed stretch). Strings are judged
     on the input, and overlapping ones count. Equal rows are one document, and so never
     remove each other; rows that share a doc_id but not the text are ordered by a hash of
     it. Other columns are ignored. length is 64 to 280.
@@ -245,8 +247,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
     if not 2 * GRAM <= length <= 280:
         raise ValueError("length must be 64 to 280")
     staging = Staging(spark)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *keep)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     repeated_ids = docs.groupBy(doc.alias("doc")).agg(F.count("*").alias("n")).where("n > 1").limit(1).count()
     twin = F.xxhash64(F.coalesce("text", F.lit(""))) if repeated_ids else F.lit(0).cast("long")
@@ -270,12 +271,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "twin", "at")
         .mapInArrow(lambda it: _sort_surroundings(it, length), "doc long, twin long, start long, end long"))
     spans = whole.union(parts).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return keyed.join(spans, ["doc", "twin"], "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, f"doc_id {id_type}, text string, kept binary, n_removed long, runs array<long>")
+    return keyed.join(spans, ["doc", "twin"], "left").select("doc_id", *keep, "text", "spans").mapInArrow(
+        _cut, StructType([*docs.select("doc_id", *keep).schema, *StructType.fromDDL("kept binary, n_removed long, runs array<bigint>")]))
 
 
 def repeats_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Removed bytes and a digest of what stays, per document."""
     return remove_repeats(spark, docs).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed",
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
         F.expr("bigint(size(runs) div 2)").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
