@@ -170,7 +170,7 @@ def main_text(html: str | None) -> str:
     for k, (_, _, place) in enumerate(blocks):
         near = {k - 1, last.get(id(place.parent), k - 1)} if k else ()
         for other in near:
-            ties[other, k] = 24 // (1 + _distance(blocks[other][2], place))
+            ties[other, k] = 48 // (1 + _distance(blocks[other][2], place))
         last[id(place.parent)] = k
     return "\n".join(text for (text, _, _), keep in zip(blocks, minimum_cut(costs, ties)) if keep)
 
