@@ -198,12 +198,25 @@ class Partition:
     label: Column | None = None  # the cluster number as an expression over the scores
 
 
-def kmeans_partition(scores: DataFrame, k: int, seed: int = 42, max_iter: int = 100, polish_rounds: int = 20) -> Partition:
+def _farthest(scores: DataFrame, centres: list[list[float]], n: int) -> list[list[float]]:
+    """The n distinct customers farthest from their nearest centre."""
+    _, distance = nearest(F.col("components"), centres)
+    rows = (
+        scores.select("components", distance.alias("distance")).where("distance > 0").distinct()
+        .orderBy(F.col("distance").desc(), "components").limit(n).collect()
+    )
+    if len(rows) < n:
+        raise ValueError("there are fewer distinct customers than clusters")
+    return [list(r["components"]) for r in rows]
+
+
+def kmeans_partition(scores: DataFrame, k: int, seed: int = 42, max_iter: int = 100) -> Partition:
     """k-means of the score vectors, numbered by decreasing size (ties: smaller first
     coordinate of the mean).
 
     MLlib fits the model; Lloyd rounds then continue from its centres until no customer
-    changes cluster, so every customer is nearest its own cluster's mean and the reported
+    changes cluster. A cluster that runs empty restarts at the customer farthest from its
+    centre; with fewer than k distinct customers that fails with a ValueError. In the end every customer is nearest its own cluster's mean and the reported
     means and costs agree with the assignment. Each round is one aggregation over the
     (checkpointed) scores with the centres as literals, so the plan does not grow.
     """
@@ -211,12 +224,18 @@ def kmeans_partition(scores: DataFrame, k: int, seed: int = 42, max_iter: int =
     vec = scores.withColumn("vec", array_to_vector("components"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="cluster").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    previous = None
-    for round_no in range(polish_rounds + 1):
+    previous, cost = None, float("inf")
+    while True:
         stats = _lloyd_pass(scores, dims, centres, previous)
-        settled = previous is not None and sum(s[3] for s in stats.values()) == 0
-        if settled or round_no == polish_rounds:
+        if len(stats) < k:
+            centres = [stats[c][1] for c in sorted(stats)] + _farthest(scores, centres, k - len(stats))
+            previous, cost = None, float("inf")
+            continue
+        total = sum(s[2] for s in stats.values())
+        # Each round lowers the cost; one that does not has only moved ties.
+        if previous is not None and (sum(s[3] for s in stats.values()) == 0 or total >= cost):
             break
+        cost = total
         origin = sorted(stats)
         previous = (centres, origin)
         centres = [stats[c][1] for c in origin]

@@ -25,18 +25,10 @@ def repaired_nights(nights: Column, return_time: Column, check_in: Column, check
     negative. Without one it runs to the check-out date, at least one night. Positive or
     NULL counts, and counts whose needed dates are NULL, stay as stored.
     """
-    by_return = F.datediff(F.to_date(return_time), F.to_date(check_in))
-    by_checkout = F.datediff(F.to_date(check_out), F.to_date(check_in))
-    bad = nights <= 0
-    has_return = return_time.isNotNull()
-    return (
-        F.when(bad & has_return & (by_return != 0), by_return)
-        .when(bad & has_return & (by_return == 0), F.lit(1))
-        .when(bad & ~has_return & (by_checkout <= 0), F.lit(1))
-        .when(bad & ~has_return & (by_checkout > 0), by_checkout)
-        .otherwise(nights)
-        .cast("int")
-    )
+    stay = F.datediff(F.to_date(F.coalesce(return_time, check_out)), F.to_date(check_in))
+    shortest = F.when(return_time.isNull(), F.greatest(stay, F.lit(1))).otherwise(stay)
+    repaired = F.when(stay == 0, F.lit(1)).otherwise(shortest)
+    return F.when((nights <= 0) & stay.isNotNull(), repaired).otherwise(nights).cast("int")
 
 
 def repair_nights(hotels: DataFrame, flights: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def deduplicate_sessions(sessions: DataFrame) -> DataFrame:
 
 def cohort_sessions(sessions: DataFrame, start: dt.datetime) -> DataFrame:
     """Sessions starting at or after ``start``; there is no upper bound."""
-    return sessions.where(F.col("session_start") >= F.lit(start).cast("timestamp_ntz"))
+    # From text: a timestamp literal would pass through the session's time zone.
+    return sessions.where(F.col("session_start") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
 def exclude_sessions(sessions: DataFrame, exclusions: DataFrame) -> DataFrame:

@@ -16,15 +16,15 @@ from tripscope.config import DEFAULT
 from tripscope.operators import customers, reservations, segments, sessions, trips
 from tripscope.operators.features import FAMILIES
 from tripscope.plans.segmentation import Segmentation
-from tripscope.session import scratch_path, tune_session
+from tripscope.session import output_path, tune_session
 from tripscope.sources import export
 from tripscope.sources.schemas import SESSIONS
 from tripscope.sources.tables import load_tables, read_table
 
 
 def _seg(spark: SparkSession, root: str) -> Segmentation:
-    """The segmentation stages, with the clean log written once under the checkpoint folder."""
-    return Segmentation.from_path(spark, root, clean_path=scratch_path(spark, "sessions_clean"))
+    """The segmentation stages. Nothing is written: each reader of the log prunes its own columns."""
+    return Segmentation.from_path(spark, root)
 
 
 def segments_schema() -> StructType:
@@ -46,14 +46,14 @@ def publish_segmentation(spark: SparkSession, root: str, path: str) -> DataFrame
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: one row per active adult customer, 52 features, 3 labels, 5 scores,
     written as the segmentation table under the checkpoint folder and read back."""
-    return publish_segmentation(spark, root, scratch_path(spark, "customer_segments"))
+    return publish_segmentation(spark, root, output_path(spark, "customer_segments"))
 
 
 def feature_export(spark: SparkSession, root: str) -> DataFrame:
     """Save the segmentation table to a folder, replacing any earlier export, and read it
     back with its declared schema, failing when the row count differs."""
     table = customer_segments(spark, root)
-    folder = scratch_path(spark, "feature_export")
+    folder = output_path(spark, "feature_export")
     export.export_and_verify(
         spark, table, f"{folder}/csv", segments_schema(), "csv", segments.TWO_PLACE_COLUMNS
     )
@@ -119,7 +119,7 @@ def sessions_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Read the raw log with its declared schema, write the clean one-row-per-session log
     under the checkpoint folder and return it as read back."""
     raw = read_table(spark, root, "sessions")
-    path = scratch_path(spark, "sessions_clean")
+    path = output_path(spark, "sessions_clean")
     export.write_table(sessions.deduplicate_sessions(raw), path)
     return export.read_table(spark, path, SESSIONS)
 
@@ -196,7 +196,11 @@ def user_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reservations_table(spark: SparkSession, root: str) -> DataFrame:
-    return reservations.reservations_table(_seg(spark, root).reservations)
+    """The reservations table, one row per booked trip, written and read back."""
+    table = reservations.reservations_table(_seg(spark, root).reservations)
+    path = output_path(spark, "reservations")
+    export.write_table(table, path)
+    return export.read_table(spark, path, table.schema)
 
 
 def hotel_brand_city(spark: SparkSession, root: str) -> DataFrame:
@@ -361,7 +365,7 @@ def choose_k(spark: SparkSession, root: str) -> DataFrame:
 def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of every active customer; the fitted model is saved beside the result."""
     wf = _workflow(spark, root)
-    wf.model().save(spark, scratch_path(spark, "segmentation_model"))
+    wf.model().save(spark, output_path(spark, "segmentation_model"))
     return wf.clusters()
 
 
@@ -370,16 +374,22 @@ def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
-    """Fit and save a segmentation model, then score the customer table against the
-    loaded model without refitting and write the scored table."""
+    """Score the customer table against the saved segmentation model and write the scores.
+
+    The model is the one that ``kmeans_segments`` left in the output folder; only when
+    there is none yet is one fitted and saved first.
+    """
     from tripscope.operators.clustering import SegmentationModel
 
-    wf = _workflow(spark, root)
-    model_path = scratch_path(spark, "segmentation_model")
-    wf.model().save(spark, model_path)
-    model = SegmentationModel.load(spark, model_path)
-    scored_path = scratch_path(spark, "segment_scores")
-    export.write_table(model.score(wf.segments), scored_path)
+    model_path = output_path(spark, "segmentation_model")
+    if export.has_table(spark, model_path):
+        table = _seg(spark, root).customer_segments
+    else:
+        wf = _workflow(spark, root)
+        wf.model().save(spark, model_path)
+        table = wf.segments
+    scored_path = output_path(spark, "segment_scores")
+    export.write_table(SegmentationModel.load(spark, model_path).score(table), scored_path)
     return spark.read.schema("user_id bigint, cluster int, distance double").parquet(scored_path)
 
 
@@ -434,6 +444,14 @@ def segment_clustering(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming ------------------------------------------------------------------------------
 
 
+STREAM_FILES = 1000  # log files per micro-batch
+
+
+def _log_files(root: str) -> str:
+    """The visit log as a path pattern, which a stream can read for a single file and for a folder alike."""
+    return f"{root}/sessions.parque[t]"
+
+
 def _stream_tables(spark: SparkSession, root: str):
     tune_session(spark)
     return load_tables(spark, root)
@@ -444,8 +462,8 @@ def sessions_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.streaming import sessions_stream as st
 
     _stream_tables(spark, root)
-    state = scratch_path(spark, "stream_dedup")
-    st.run(spark, root, state, st.dedup_handler(spark, state), glob="sessions.parquet")
+    state = output_path(spark, "stream_dedup")
+    st.run(spark, _log_files(root), state, st.dedup_handler(spark, state), glob=None, max_files=STREAM_FILES)
     return st.read_clean(spark, state)
 
 
@@ -453,8 +471,8 @@ def trip_status_stream(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.streaming import sessions_stream as st
 
     _stream_tables(spark, root)
-    state = scratch_path(spark, "stream_trips")
-    st.run(spark, root, state, st.trip_status_handler(spark, state), glob="sessions.parquet")
+    state = output_path(spark, "stream_trips")
+    st.run(spark, _log_files(root), state, st.trip_status_handler(spark, state), glob=None, max_files=STREAM_FILES)
     return st.read_latest(spark, f"{state}/{st.TRIP_STATUS}", st.TRIP_STATUS_SCHEMA)
 
 
@@ -462,8 +480,8 @@ def engagement_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.streaming import sessions_stream as st
 
     static = _stream_tables(spark, root)
-    state = scratch_path(spark, "stream_engagement")
-    st.run(spark, root, state, st.engagement_handler(spark, state, static), glob="sessions.parquet")
+    state = output_path(spark, "stream_engagement")
+    st.run(spark, _log_files(root), state, st.engagement_handler(spark, state, static), glob=None, max_files=STREAM_FILES)
     return st.read_latest(spark, f"{state}/{st.ENGAGEMENT}", st.ENGAGEMENT_SCHEMA)
 
 
@@ -471,7 +489,7 @@ def customer_segments_stream(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.streaming import sessions_stream as st
 
     static = _stream_tables(spark, root)
-    state = scratch_path(spark, "stream_segments")
+    state = output_path(spark, "stream_segments")
     st.record_as_of(spark, state, DEFAULT.as_of)
-    st.run(spark, root, state, st.segments_handler(spark, state, static), glob="sessions.parquet")
+    st.run(spark, _log_files(root), state, st.segments_handler(spark, state, static), glob=None, max_files=STREAM_FILES)
     return st.read_latest(spark, f"{state}/{st.SEGMENTS}", segments.SEGMENTS_DDL)

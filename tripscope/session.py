@@ -45,6 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a published table, saved model or stream state lives.
+
+    Under the folder in ``spark.tripscope.outputDir`` each name has one place, so a later
+    run replaces or resumes an earlier one. Without the setting, each call gets a new folder.
+    """
+    root = spark.conf.get("spark.tripscope.outputDir", None)
+    return f"{root.rstrip('/')}/{name}" if root else scratch_path(spark, name)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

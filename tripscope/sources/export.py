@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 RUN_INFO = "_run"
+# Quotes inside a value are doubled, so backslashes, quotes and line breaks survive. NULL is
+# written as \N, which tells it from an empty text.
+CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": "\\N"}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path`` in ``fmt`` ('parquet' or 'csv'), replacing earlier output."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        writer.options(**CSV_OPTIONS, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", emptyValue='""').csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -31,10 +34,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read a table written by ``write_table`` with its declared schema."""
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(path)
+        return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", emptyValue="", mode="FAILFAST").csv(path)
     return spark.read.schema(schema).parquet(path)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether an earlier run has written something to ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def record_run(spark: SparkSession, path: str, **info: object) -> None:
     """Store run parameters (such as as_of) in ``<path>/_run`` beside the data files;
     readers skip folders whose name starts with an underscore."""

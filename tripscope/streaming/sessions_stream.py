@@ -81,17 +81,26 @@ def read_clean(spark: SparkSession, state: str, before: int | None = None) -> Da
     df = spark.read.parquet(path)
     if before is not None:
         df = df.where(F.col("batch") < before)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in SESSIONS.fields])
+    return sess_ops.deduplicate_sessions(df.select(*[F.col(f.name).cast(f.dataType) for f in SESSIONS.fields]))
 
 
 def append_new_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> DataFrame:
-    """Write the batch's sessions that are new to the clean log; return them (as written)."""
+    """Write the batch's sessions that are new to the clean log, or delivered earlier than the
+    copy in it; return the new ones (as written).
+
+    Copies of a session differ only in ``ingested_at``, so an earlier copy replaces the
+    stored row, in ``read_clean``, without a change to the tables built on it.
+    """
     earliest = sess_ops.deduplicate_sessions(batch)
-    seen = read_clean(spark, state, before=batch_id).select("session_id")
-    new = earliest.join(seen, "session_id", "left_anti")
+    seen = read_clean(spark, state, before=batch_id).select("session_id", F.col("ingested_at").alias("_seen"))
+    new = (
+        earliest.join(seen, "session_id", "left")
+        .where(F.col("_seen").isNull() | (F.col("ingested_at") < F.col("_seen")))
+        .select(*[f.name for f in SESSIONS.fields], F.col("_seen").isNotNull().alias("replaces"))
+    )
     target = f"{state}/{CLEAN}/batch={batch_id}"
     new.write.mode("overwrite").parquet(target)
-    return spark.read.schema(SESSIONS).parquet(target)
+    return spark.read.schema(new.schema).parquet(target).where(~F.col("replaces")).drop("replaces")
 
 
 def _upsert(spark: SparkSession, table: str, batch_id: int, key: str, schema: str, fresh: DataFrame,
@@ -115,21 +124,19 @@ def _touched_users(clean_all: DataFrame, new: DataFrame) -> DataFrame:
     return direct.unionByName(via_trips).distinct()
 
 
-def sessions_stream(spark: SparkSession, source: str, glob: str = "sessions*.parquet", max_files: int = 1) -> DataFrame:
-    """The landing folder as a stream of sessions with the declared schema."""
-    return (
-        spark.readStream.schema(SESSIONS)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source)
-    )
+def sessions_stream(
+    spark: SparkSession, source: str, glob: str | None = "sessions*.parquet", max_files: int = 1
+) -> DataFrame:
+    """The landing folder as a stream of sessions with the declared schema; ``glob`` limits the file names."""
+    reader = spark.readStream.schema(SESSIONS).option("maxFilesPerTrigger", max_files)
+    return (reader.option("pathGlobFilter", glob) if glob else reader).parquet(source)
 
 
 def run(spark: SparkSession, source: str, state: str, handler: Callable[[DataFrame, int], None],
-        glob: str = "sessions*.parquet") -> None:
+        glob: str | None = "sessions*.parquet", max_files: int = 1) -> None:
     """Process everything currently in ``source`` and stop (restartable)."""
     query = (
-        sessions_stream(spark, source, glob)
+        sessions_stream(spark, source, glob, max_files)
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{state}/_progress")
         .trigger(availableNow=True)
