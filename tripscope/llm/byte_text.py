@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20  # texts hashed at once; a longer single text forms its own slice
+SLICE_BYTES = 1 << 20  # texts hashed at once; a longer single text forms its own slice
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 LOWER = np.arange(256, dtype=np.uint8)

@@ -25,7 +25,7 @@ from tripscope.llm.byte_text import mix, shingle_sets
 from tripscope.llm.components import connected_components
 from tripscope.llm.staging import Staging
 
-BLOCK_SETS = 1500  # sets compared with each other in one task
+BLOCK_SETS = 600  # sets compared with each other in one task
 BLOCK_TOKENS = 1_500_000
 CANDIDATE_COST = 40.0  # what a chance match costs, in index entries
 COMMON_SHARE = 0.35  # assumed share of a text's n-grams that other texts have, too
