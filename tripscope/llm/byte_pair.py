@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_WORDS = 200_000  # new chunks encoded together
+BLOCK_WORDS = 100_000  # new chunks encoded together
 KEPT_WORDS = 500_000  # encoded chunks that a task remembers
 NONE = np.iinfo(np.int32).max
 START = "\ud800"  # not a character, so no text holds it
