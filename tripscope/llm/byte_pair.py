@@ -18,10 +18,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tripscope.llm.byte_text import release_after, small_batches
+
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 100_000  # new chunks encoded together
-KEPT_WORDS = 500_000  # encoded chunks that a task remembers
+KEPT_WORDS = 250_000  # encoded chunks that a task remembers
 NONE = np.iinfo(np.int32).max
 START = "\ud800"  # not a character, so no text holds it
 _SPACE_RUN = regex.compile(r" (?:\s|$)")
@@ -157,9 +159,7 @@ class _Encoder:
 
     def chunks(self, text: str) -> list[str]:
         """Cut at spaces that a non-space follows: no word of the pattern goes on across them."""
-        if _SPACE_RUN.search(text):
-            return _SINGLE_SPACE.split(text)
-        return text.split(" ")
+        return _SINGLE_SPACE.split(START + text) if _SPACE_RUN.search(text) else (START + text).split(" ")
 
     def learn(self, chunks: list[str]) -> None:
         """Encode chunks that are new. START marks one without a space before it."""
@@ -169,31 +169,35 @@ class _Encoder:
         self.known.update((c, b"".join([ids[w] for w in part])) for c, part in zip(chunks, words))
 
     def encode(self, texts: Iterator[str]) -> Iterator[bytes]:
-        held: list[list[str]] = []
+        """Texts wait unsplit until their new chunks are encoded, as lists of short strings take far more memory."""
+        held: list[str] = []
         new: set[str] = set()
         for text in texts:
             chunks = self.chunks(text)
-            chunks[0] = START + chunks[0]
-            held.append(chunks)
-            new.update(set(chunks).difference(self.known))
+            fresh = set(chunks).difference(self.known)
+            if not held and not fresh:
+                yield b"".join(map(self.known.__getitem__, chunks))
+                continue
+            held.append(text)
+            new |= fresh
             if len(new) > BLOCK_WORDS:
                 yield from self._flush(held, new)
         yield from self._flush(held, new)
 
-    def _flush(self, held: list[list[str]], new: set[str]) -> Iterator[bytes]:
+    def _flush(self, held: list[str], new: set[str]) -> Iterator[bytes]:
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
-            new = set().union(*held)
+            new.update(*map(self.chunks, held))
         self.learn(list(new))
-        find = self.known.__getitem__
-        yield from [b"".join(map(find, chunks)) for chunks in held]
+        for text in held:
+            yield b"".join(map(self.known.__getitem__, self.chunks(text)))
         held.clear()
         new.clear()
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str) -> Iterator[pa.RecordBatch]:
     encoder = _Encoder(_merge_table(tuple(ranks.items())), pattern)
-    for batch in batches:
+    for batch in small_batches(batches):
         ids = list(encoder.encode(text.as_py() or "" for text in batch.column("text")))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
@@ -207,12 +211,12 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str | None =
     """
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
     return docs.select("doc_id", "text").mapInArrow(
-        lambda it: _encode(it, ranks.value, pattern), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids binary")
+        lambda it: release_after(_encode(it, ranks.value, pattern)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids binary")
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     token = {rank: text for text, rank in ranks.items()}
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = [b"".join(map(token.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column("token_ids")]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
@@ -222,7 +226,7 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, ranks_path: str | None =
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
     encoded = encoded.select("doc_id", "token_ids")
     return encoded.mapInArrow(
-        lambda it: _decode(it, ranks.value), f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, token_ids binary, decoded binary")
+        lambda it: release_after(_decode(it, ranks.value)), f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, token_ids binary, decoded binary")
 
 
 def encoding_report(spark: SparkSession, docs: DataFrame, ranks_path: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ running sum over the batch, so the cost per byte does not depend on the word len
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20  # texts hashed at once; a longer single text forms its own slice
 _BASE = 0x9E3779B97F4A7C15 | 1
 
+BATCH_ROWS = 1000  # rows of texts that a task turns into Python objects at once
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -68,6 +71,22 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps that hold several copies of a batch's texts."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(row, BATCH_ROWS)
+
+
+def release_after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; then freed memory goes back to the system, as Spark keeps the worker for later tasks."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows: (first row, end row, bytes, offsets from 0).
 

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripscope.llm.byte_text import mix, shingle_sets
+from tripscope.llm.byte_text import mix, release_after, shingle_sets, small_batches
 from tripscope.llm.components import connected_components
 from tripscope.llm.staging import Staging
 
@@ -195,7 +195,7 @@ def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _candidate_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         wanted = batch.column("node").to_pylist()
         nodes, sets = [], []
         for row, found in shingle_sets(batch.column("text"), size):
@@ -282,8 +282,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     staging = Staging(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = staging.write(
-        docs.mapInArrow(lambda it: _describe(it, size), "doc_id long, n_shingles long, node long"), "sets")
-    index = docs.select("text").mapInArrow(lambda it: _index(it, size, percent), "entry long, node long")
+        docs.mapInArrow(lambda it: release_after(_describe(it, size)), "doc_id long, n_shingles long, node long"), "sets")
+    index = docs.select("text").mapInArrow(lambda it: release_after(_index(it, size, percent)), "entry long, node long")
     members = staging.write(
         index.repartition("entry").sortWithinPartitions("entry", "node")
         .mapInArrow(_shared_entries, "entry long, node long"), "index")
@@ -292,7 +292,7 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     chosen = described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(candidates, "node")
     sets = staging.write(
         docs.join(chosen, "doc_id").select("node", "text")
-        .mapInArrow(lambda it: _candidate_sets(it, size), "node long, n long, shingles binary"), "candidates")
+        .mapInArrow(lambda it: release_after(_candidate_sets(it, size)), "node long, n long, shingles binary"), "candidates")
     lone = (
         sets.select("node", "shingles").mapInArrow(_tokens, "token long, node long")
         .groupBy("token").agg(F.count("*").alias("times"), F.min("node").alias("node"))
@@ -316,7 +316,7 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles"))
     links = dealt.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(
-        lambda it: _verify(it, percent), "a long, b long")
+        lambda it: release_after(_verify(it, percent)), "a long, b long")
     groups = connected_components(staging, links)
 
     rooted = described.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))

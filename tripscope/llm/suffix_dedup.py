@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from tripscope.llm.byte_text import prefix_sums, span_hashes, text_slices
+from tripscope.llm.byte_text import prefix_sums, release_after, small_batches, span_hashes, text_slices
 from tripscope.llm.staging import Staging
 
 GRAM = 32
@@ -170,7 +170,7 @@ def _later(order: np.ndarray, owner: np.ndarray, start: np.ndarray, equal: np.nd
 
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Cut the bytes of each wanted run out of its text; crowded anchors' runs window by window."""
-    for batch in batches:
+    for batch in small_batches(batches):
         out: list[tuple] = []
         for text, doc, twin, wanted in zip(*(batch.column(k).to_pylist() for k in ("text", "doc", "twin", "wanted"))):
             data = (text or "").encode()
@@ -214,7 +214,7 @@ def _sort_surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         kept, removed, merged = [], [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             data = (text or "").encode()
@@ -254,7 +254,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep
     keyed = docs.withColumns({"doc": doc, "twin": twin})
 
     runs = keyed.select("doc", "twin", "text").mapInArrow(
-        lambda it: _runs(it, length), "anchor long, content long, doc long, twin long, run long")
+        lambda it: release_after(_runs(it, length)), "anchor long, content long, doc long, twin long, run long")
     repeats = staging.write(
         runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "twin", "run")
         .mapInArrow(_repeats, "anchor long, doc long, twin long, run long, first boolean"), "repeats")
@@ -267,12 +267,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep
     wanted = heads.join(several, "anchor").groupBy("doc", "twin").agg(F.collect_list(F.struct("anchor", "run", "crowded")).alias("wanted"))
     parts = (
         keyed.join(wanted, ["doc", "twin"]).select("text", "doc", "twin", "wanted")
-        .mapInArrow(lambda it: _surroundings(it, length), "anchor long, part long, doc long, twin long, at long, bytes binary")
+        .mapInArrow(lambda it: release_after(_surroundings(it, length)), "anchor long, part long, doc long, twin long, at long, bytes binary")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "twin", "at")
-        .mapInArrow(lambda it: _sort_surroundings(it, length), "doc long, twin long, start long, end long"))
+        .mapInArrow(lambda it: release_after(_sort_surroundings(it, length)), "doc long, twin long, start long, end long"))
     spans = whole.union(parts).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return keyed.join(spans, ["doc", "twin"], "left").select("doc_id", *keep, "text", "spans").mapInArrow(
-        _cut, StructType([*docs.select("doc_id", *keep).schema, *StructType.fromDDL("kept binary, n_removed long, runs array<bigint>")]))
+        lambda it: release_after(_cut(it)), StructType([*docs.select("doc_id", *keep).schema, *StructType.fromDDL("kept binary, n_removed long, runs array<bigint>")]))
 
 
 def repeats_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
