@@ -37,6 +37,10 @@ class SegmentationConfig:
     # Further k-means seeds whose assignments are compared with the published one.
     stability_seeds: tuple[int, ...] = (1, 2, 3, 4, 5)
     histogram_bins: int = 10
+    # Dates between which customers' moves from label to label are counted.
+    snapshot_dates: tuple[dt.date, ...] = (
+        dt.date(2023, 4, 1), dt.date(2023, 5, 1), dt.date(2023, 6, 1), dt.date(2023, 7, 1), dt.date(2023, 8, 1), dt.date(2024, 2, 1),
+    )
 
 
 DEFAULT = SegmentationConfig()

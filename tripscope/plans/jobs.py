@@ -16,7 +16,7 @@ from tripscope.config import DEFAULT
 from tripscope.operators import customers, reservations, segments, sessions, trips
 from tripscope.operators.features import FAMILIES
 from tripscope.plans.segmentation import Segmentation
-from tripscope.session import output_path, tune_session
+from tripscope.session import output_path, scratch_path, tune_session
 from tripscope.sources import export
 from tripscope.sources.schemas import SESSIONS
 from tripscope.sources.tables import load_tables, read_table
@@ -92,7 +92,7 @@ def travel_diversity_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_users(spark: SparkSession, root: str) -> DataFrame:
-    return _seg(spark, root).customer_features.select("user_id", "total_number_of_sessions")
+    return _seg(spark, root).active_users
 
 
 def _segment_column(*columns: str):
@@ -292,7 +292,39 @@ def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, clicks, minutes, bookings and cancellations per active customer and
     calendar month, for seasonal profiles of the segments."""
     seg = _seg(spark, root)
-    return sessions.monthly_engagement(seg.counted_sessions, seg.customer_features)
+    return sessions.monthly_engagement(seg.counted_sessions, seg.active_users)
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between labels from one snapshot date to the next.
+
+    Each snapshot's labels, one row per customer, are written before they are compared.
+    """
+    from tripscope.operators import movement
+
+    seg = _seg(spark, root)
+    path = scratch_path(spark, "snapshot_labels")
+    for date in seg.cfg.snapshot_dates:
+        labels = seg.snapshot(date).customer_segments.select("user_id", *segments.LABEL_COLUMNS)
+        labels.write.parquet(f"{path}/as_of={date.isoformat()}")
+    written = spark.read.schema(", ".join(["user_id bigint", *(f"{c} string" for c in segments.LABEL_COLUMNS), "as_of date"])).parquet(path)
+    return movement.segment_migration(written, seg.cfg.snapshot_dates)
+
+
+def discount_response(spark: SparkSession, root: str) -> DataFrame:
+    """How often visits with and without an offered discount end in a booking, per rule label."""
+    from tripscope.operators import movement
+
+    seg = _seg(spark, root)
+    return movement.discount_response(seg.clean_sessions, seg.counted_sessions, seg.customer_segments)
+
+
+def segment_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Where the customers of each rule label travel, compared with all customers."""
+    from tripscope.operators import movement
+
+    seg = _seg(spark, root)
+    return movement.segment_destinations(seg.trip_rows, seg.customer_segments)
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -17,9 +17,12 @@ column and aggregate the output does not need.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripscope.config import DEFAULT, SegmentationConfig
 from tripscope.operators import customers, features, reservations, segments, sessions, trips
@@ -58,6 +61,12 @@ class Segmentation:
         tune_session(spark)
         return cls(load_tables(spark, root), cfg, clean_path=clean_path)
 
+    def snapshot(self, as_of: dt.date) -> "Segmentation":
+        """The segmentation as it stood at the start of ``as_of``: later sessions are unknown to it."""
+        midnight = F.lit(f"{as_of.isoformat()} 00:00:00").cast("timestamp_ntz")
+        known = self.clean_sessions.where(F.col("session_start") < midnight)
+        return Segmentation(replace(self.tables, sessions=known), replace(self.cfg, as_of=as_of), sessions_are_clean=True)
+
     @cached_property
     def clean_sessions(self) -> DataFrame:
         if self.sessions_are_clean:
@@ -89,6 +98,13 @@ class Segmentation:
         browsing, booked = self.marked_parts
         return browsing.unionByName(booked)
 
+    @cached_property
+    def active_users(self) -> DataFrame:
+        """Known adults with enough counted sessions, from the log and the profiles alone."""
+        totals = self.marked_sessions.groupBy("user_id").agg(F.sum("weight").alias("total_number_of_sessions"))
+        active = totals.where(F.col("total_number_of_sessions") >= self.cfg.min_sessions)
+        return active.join(self.profiles.select("user_id"), "user_id", "left_semi")
+
     @cached_property
     def trip_parts(self) -> trips.UserTrips:
         return trips.user_trip_parts(*self.marked_parts)
