@@ -29,3 +29,9 @@ def test_last_snapshot_is_the_published_segmentation(spark, data_dir):
     found = {(r.segmentation, r.to_label): r.users for r in moved.groupBy("segmentation", "to_label").agg(F.sum("users").alias("users")).collect()}
     published = jobs.customer_segments(spark, root).unpivot("user_id", LABEL_COLUMNS, "segmentation", "label")
     assert found == {(r.segmentation, r.label): r["count"] for r in published.groupBy("segmentation", "label").count().collect()}
+
+
+def test_active_users_are_found_without_the_bookings(spark, data_dir):
+    plan = jobs.active_users(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "birthdate" in plan
+    assert "hotel_name" not in plan and "trip_airline" not in plan and "destination" not in plan
