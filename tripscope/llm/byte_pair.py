@@ -16,9 +16,10 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripscope.llm.byte_text import release_after, small_batches
+from tripscope.llm.byte_text import map_texts, small_batches
 
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -202,6 +203,10 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
 
+def _shared_ranks(spark: SparkSession, path: str | None) -> Broadcast:
+    return spark.sparkContext.broadcast(read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """doc_id and text to doc_id and token_ids, one row per input row.
 
@@ -209,9 +214,10 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str | None =
     columns are ignored. Special tokens in a text are ordinary text. The rank file defaults
     to byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR; the driver reads it.
     """
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda it: release_after(_encode(it, ranks.value, pattern)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids binary")
+    ranks = _shared_ranks(spark, ranks_path)
+    return map_texts(
+        docs.select("doc_id", "text"), lambda it: _encode(it, ranks.value, pattern),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids binary")
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
@@ -223,14 +229,22 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Itera
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Add the bytes that token_ids stand for, as column decoded (binary; NULL ids: empty)."""
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
-    encoded = encoded.select("doc_id", "token_ids")
-    return encoded.mapInArrow(
-        lambda it: release_after(_decode(it, ranks.value)), f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, token_ids binary, decoded binary")
+    ranks = _shared_ranks(spark, ranks_path)
+    return map_texts(
+        encoded.select("doc_id", "token_ids"), lambda it: _decode(it, ranks.value),
+        f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, token_ids binary, decoded binary")
+
+
+def encode_and_decode(spark: SparkSession, docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """What ``decode_ids`` makes of the result of ``encode_texts``, with one Python process per task instead of two."""
+    ranks = _shared_ranks(spark, ranks_path)
+    return map_texts(
+        docs.select("doc_id", "text"), lambda it: _decode(_encode(it, ranks.value, pattern), ranks.value),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, token_ids binary, decoded binary")
 
 
 def encoding_report(spark: SparkSession, docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
-    return decode_ids(spark, encode_texts(spark, docs, ranks_path), ranks_path).select(
+    return encode_and_decode(spark, docs, ranks_path).select(
         "doc_id", F.expr("bigint(octet_length(token_ids) div 4)").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,16 +7,19 @@ running sum over the batch, so the cost per byte does not depend on the word len
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20  # texts hashed at once; a longer single text forms its own slice
 _BASE = 0x9E3779B97F4A7C15 | 1
 
+BATCH_BYTES = "4m"  # texts that Spark sends to Python at once; a longer single text forms its own batch
 BATCH_ROWS = 1000  # rows of texts that a task turns into Python objects at once
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -87,6 +90,16 @@ def release_after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         trim(0)
 
 
+def map_texts(docs: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts.
+
+    Batches are limited by size as well as by rows, since texts are long and both Spark and
+    Python hold whole batches. The limit is a setting of the session and stays in force.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs.mapInArrow(lambda batches: release_after(step(batches)), schema)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows: (first row, end row, bytes, offsets from 0).
 

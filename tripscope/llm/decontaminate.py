@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripscope.llm.byte_text import ALNUM, LOWER, prefix_sums, span_hashes, text_slices, window_hashes, word_spans
+from tripscope.llm.byte_text import ALNUM, LOWER, map_texts, prefix_sums, span_hashes, text_slices, window_hashes, word_spans
 
 SHINGLE = 3
 BLOCK_BYTES = 16 << 20  # benchmark text held by every task at once; more takes further passes
@@ -171,12 +171,12 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
         keys = {width: np.unique(np.concatenate(hashes)) for width, hashes in wanted.items()}
         times = {}
         if keys:
-            counted = docs.select("text").mapInArrow(lambda it, keys=keys: _count(it, keys), "shingle long, times long")
+            counted = docs.select("text").transform(map_texts, lambda it, keys=keys: _count(it, keys), "shingle long, times long")
             times = {r.shingle: r.times for r in counted.groupBy("shingle").agg(F.sum("times").alias("times")).toLocalIterator()}
             index = spark.sparkContext.broadcast(choose_keys(windows, times))
         else:
             index = spark.sparkContext.broadcast(None)
-        found = found.mapInArrow(lambda it, index=index: _search(it, index.value) if index.value else _count_words(it), schema)
+        found = map_texts(found, lambda it, index=index: _search(it, index.value) if index.value else _count_words(it), schema)
     n_hit = F.aggregate(
         F.sequence(F.lit(1), F.size("runs"), F.lit(2)), F.lit(0).cast("long"),
         lambda total, k: total + F.element_at("runs", k + 1) - F.element_at("runs", k))

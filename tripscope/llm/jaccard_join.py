@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripscope.llm.byte_text import mix, release_after, shingle_sets, small_batches
+from tripscope.llm.byte_text import map_texts, mix, shingle_sets, small_batches
 from tripscope.llm.components import connected_components
 from tripscope.llm.staging import Staging
 
@@ -206,13 +206,15 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams with an even hash. A set with too many of them to itself is ruled out whatever the others are."""
     for batch in batches:
         sets = batch.column("shingles").to_pylist()
         for k in range(0, len(sets), 500):
             part = sets[k:k + 500]
             token = np.frombuffer(b"".join(part), np.int64)
             node = np.repeat(batch.column("node").to_numpy()[k:k + 500], [len(s) // 8 for s in part])
-            yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(node)], ["token", "node"])
+            even = token % 2 == 0
+            yield pa.RecordBatch.from_arrays([pa.array(token[even]), pa.array(node[even])], ["token", "node"])
 
 
 def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -282,8 +284,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     staging = Staging(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = staging.write(
-        docs.mapInArrow(lambda it: release_after(_describe(it, size)), "doc_id long, n_shingles long, node long"), "sets")
-    index = docs.select("text").mapInArrow(lambda it: release_after(_index(it, size, percent)), "entry long, node long")
+        docs.transform(map_texts, lambda it: _describe(it, size), "doc_id long, n_shingles long, node long"), "sets")
+    index = docs.select("text").transform(map_texts, lambda it: _index(it, size, percent), "entry long, node long")
     members = staging.write(
         index.repartition("entry").sortWithinPartitions("entry", "node")
         .mapInArrow(_shared_entries, "entry long, node long"), "index")
@@ -292,22 +294,22 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     chosen = described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(candidates, "node")
     sets = staging.write(
         docs.join(chosen, "doc_id").select("node", "text")
-        .mapInArrow(lambda it: release_after(_candidate_sets(it, size)), "node long, n long, shingles binary"), "candidates")
+        .transform(map_texts, lambda it: _candidate_sets(it, size), "node long, n long, shingles binary"), "candidates")
     lone = (
         sets.select("node", "shingles").mapInArrow(_tokens, "token long, node long")
         .groupBy("token").agg(F.count("*").alias("times"), F.min("node").alias("node"))
         .where("times = 1").groupBy("node").agg(F.count("*").alias("lone")))
     likely = staging.write(
-        sets.join(lone, "node", "left")
+        sets.select("node", "n").join(lone, "node", "left")
         .where(100 * (F.col("n") - F.coalesce("lone", F.lit(0))) >= percent * F.col("n"))
-        .select("node", "n", "shingles"), "likely")
-    staging.drop(sets)
+        .select("node"), "likely")
 
-    near = members.join(likely.select("node"), "node")
+    near = members.join(likely, "node")
     first = near.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     rough = connected_components(
         staging, near.join(first, "entry").select(F.col("first").alias("a"), F.col("node").alias("b")))
-    sized = likely.join(rough, "node")
+    sized = staging.write(sets.join(rough, "node"), "grouped")
+    staging.drop(sets)
     blocks = sized.groupBy("root").agg(F.count("*").alias("sets"), F.sum("n").alias("tokens")).select(
         "root", F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("tokens") / BLOCK_TOKENS)).alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
@@ -315,8 +317,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
         sized.join(blocks, "root").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles"))
-    links = dealt.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(
-        lambda it: release_after(_verify(it, percent)), "a long, b long")
+    links = dealt.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").transform(
+        map_texts, lambda it: _verify(it, percent), "a long, b long")
     groups = connected_components(staging, links)
 
     rooted = described.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from tripscope.llm.byte_text import text_slices
+from tripscope.llm.byte_text import map_texts, text_slices
 
 DIMENSIONS = 1024
 SLOTS = 64  # letters share a vector when they fall into the same slot; a-z never do; slot 0: between words
@@ -88,9 +88,9 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Profiles from all rows with a text and a lang. The driver gets one count per trigram and language."""
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
     counts = (
-        docs.where("lang is not null and text is not null").select("lang", "text")
-        .mapInArrow(_counts, "lang string, trigram long, times long")
+        map_texts(labelled, _counts, "lang string, trigram long, times long")
         .groupBy("lang", "trigram").agg(F.sum("times").alias("times")).toPandas())
     languages = sorted(counts["lang"].unique())
     profiles = np.zeros((len(languages), DIMENSIONS), np.float32)
@@ -138,8 +138,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageMode
     """
     docs = docs.select("doc_id", "text", *keep)
     shared = spark.sparkContext.broadcast(model)
-    return docs.mapInArrow(
-        lambda it: _identify(it, shared.value), StructType([*docs.schema, *StructType.fromDDL("lang_pred string, score double")]))
+    return map_texts(
+        docs, lambda it: _identify(it, shared.value), StructType([*docs.schema, *StructType.fromDDL("lang_pred string, score double")]))
 
 
 def fold(parts: int):

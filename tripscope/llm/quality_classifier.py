@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tripscope.llm.byte_text import NOT_SPACE, prefix_sums, span_hashes, text_slices, window_hashes, word_spans
+from tripscope.llm.byte_text import NOT_SPACE, map_texts, prefix_sums, span_hashes, text_slices, window_hashes, word_spans
 from tripscope.llm.language_id import fold
 
 TRAINING_ROWS = 8000  # texts of either kind, good and unlabelled, that the model is fitted on
@@ -114,7 +114,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     marks = chosen.groupBy("doc_id").agg(F.max("good").alias("good"), F.min("good").alias("only_good"))
     found = (
         docs.select("doc_id", "text").join(F.broadcast(marks.select("doc_id")), "doc_id")
-        .mapInArrow(_features, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, features binary")
+        .transform(map_texts, _features, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, features binary")
         .join(F.broadcast(marks), "doc_id").orderBy("doc_id").limit(4 * rows).toPandas())
     features = np.frombuffer(b"".join(found["features"]), np.float32).reshape(-1, N_FEATURES)
     good, only = found["good"].to_numpy(bool), found["only_good"].to_numpy(bool)
@@ -130,8 +130,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[p
 def score_quality(spark: SparkSession, docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score (0 to 1, higher is better), one row per input row; NULL counts as empty text."""
     shared = spark.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda it: _score(it, shared.value), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return map_texts(
+        docs.select("doc_id", "text"), lambda it: _score(it, shared.value), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
 def classifier_report(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:

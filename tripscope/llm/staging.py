@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripscope.session import scratch_path
 
 
+#: Delete the shuffle files of a query when it ends, instead of at some later garbage collection.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Staging:
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -18,7 +22,12 @@ class Staging:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = scratch_path(self.spark, name)
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")  # later steps read the table, not the shuffles behind it
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         out = self.spark.read.schema(df.schema).parquet(path)
         self._made.append((out, path))
         return out

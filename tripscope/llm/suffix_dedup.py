@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
-from tripscope.llm.byte_text import prefix_sums, release_after, small_batches, span_hashes, text_slices
+from tripscope.llm.byte_text import map_texts, prefix_sums, small_batches, span_hashes, text_slices
 from tripscope.llm.staging import Staging
 
 GRAM = 32
@@ -253,8 +253,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep
     twin = F.xxhash64(F.coalesce("text", F.lit(""))) if repeated_ids else F.lit(0).cast("long")
     keyed = docs.withColumns({"doc": doc, "twin": twin})
 
-    runs = keyed.select("doc", "twin", "text").mapInArrow(
-        lambda it: release_after(_runs(it, length)), "anchor long, content long, doc long, twin long, run long")
+    runs = keyed.select("doc", "twin", "text").transform(
+        map_texts, lambda it: _runs(it, length), "anchor long, content long, doc long, twin long, run long")
     repeats = staging.write(
         runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "twin", "run")
         .mapInArrow(_repeats, "anchor long, doc long, twin long, run long, first boolean"), "repeats")
@@ -267,12 +267,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep
     wanted = heads.join(several, "anchor").groupBy("doc", "twin").agg(F.collect_list(F.struct("anchor", "run", "crowded")).alias("wanted"))
     parts = (
         keyed.join(wanted, ["doc", "twin"]).select("text", "doc", "twin", "wanted")
-        .mapInArrow(lambda it: release_after(_surroundings(it, length)), "anchor long, part long, doc long, twin long, at long, bytes binary")
+        .transform(map_texts, lambda it: _surroundings(it, length), "anchor long, part long, doc long, twin long, at long, bytes binary")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "twin", "at")
-        .mapInArrow(lambda it: release_after(_sort_surroundings(it, length)), "doc long, twin long, start long, end long"))
+        .transform(map_texts, lambda it: _sort_surroundings(it, length), "doc long, twin long, start long, end long"))
     spans = whole.union(parts).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return keyed.join(spans, ["doc", "twin"], "left").select("doc_id", *keep, "text", "spans").mapInArrow(
-        lambda it: release_after(_cut(it)), StructType([*docs.select("doc_id", *keep).schema, *StructType.fromDDL("kept binary, n_removed long, runs array<bigint>")]))
+    return keyed.join(spans, ["doc", "twin"], "left").select("doc_id", *keep, "text", "spans").transform(
+        map_texts, lambda it: _cut(it), StructType([*docs.select("doc_id", *keep).schema, *StructType.fromDDL("kept binary, n_removed long, runs array<bigint>")]))
 
 
 def repeats_report(spark: SparkSession, docs: DataFrame) -> DataFrame:
