@@ -205,16 +205,31 @@ def _candidate_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([len(s) // 8 for s in sets], pa.int64()), pa.array(sets, pa.binary())], ["node", "n", "shingles"])
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams with an even hash. A set with too many of them to itself is ruled out whatever the others are."""
+def _tokens(batches: Iterator[pa.RecordBatch], every: int) -> Iterator[pa.RecordBatch]:
+    """The n-grams whose hash is a multiple of ``every``."""
     for batch in batches:
         sets = batch.column("shingles").to_pylist()
         for k in range(0, len(sets), 500):
             part = sets[k:k + 500]
             token = np.frombuffer(b"".join(part), np.int64)
             node = np.repeat(batch.column("node").to_numpy()[k:k + 500], [len(s) // 8 for s in part])
-            even = token % 2 == 0
-            yield pa.RecordBatch.from_arrays([pa.array(token[even]), pa.array(node[even])], ["token", "node"])
+            use = token % every == 0
+            yield pa.RecordBatch.from_arrays([pa.array(token[use]), pa.array(node[use])], ["token", "node"])
+
+
+def _with_company(sets: DataFrame, percent: int, every: int) -> DataFrame:
+    """Nodes of the sets that share enough n-grams with others to be similar to one of them.
+
+    A set is ruled out by the n-grams that it has to itself. With ``every`` above 1 only some
+    are counted, which is cheaper and rules out fewer sets, but never a similar one.
+    """
+    lone = (
+        sets.select("node", "shingles").mapInArrow(lambda it: _tokens(it, every), "token long, node long")
+        .groupBy("token").agg(F.count("*").alias("times"), F.min("node").alias("node"))
+        .where("times = 1").groupBy("node").agg(F.count("*").alias("lone")))
+    return (
+        sets.select("node", "n").join(lone, "node", "left")
+        .where(100 * (F.col("n") - F.coalesce("lone", F.lit(0))) >= percent * F.col("n")).select("node"))
 
 
 def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -295,14 +310,11 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     sets = staging.write(
         docs.join(chosen, "doc_id").select("node", "text")
         .transform(map_texts, lambda it: _candidate_sets(it, size), "node long, n long, shingles binary"), "candidates")
-    lone = (
-        sets.select("node", "shingles").mapInArrow(_tokens, "token long, node long")
-        .groupBy("token").agg(F.count("*").alias("times"), F.min("node").alias("node"))
-        .where("times = 1").groupBy("node").agg(F.count("*").alias("lone")))
-    likely = staging.write(
-        sets.select("node", "n").join(lone, "node", "left")
-        .where(100 * (F.col("n") - F.coalesce("lone", F.lit(0))) >= percent * F.col("n"))
-        .select("node"), "likely")
+    for every in (2, 1):  # the few sets that pass the cheaper test take the full one among themselves
+        likely = staging.write(_with_company(sets, percent, every), "likely")
+        narrowed = staging.write(sets.join(likely, "node"), "candidates")
+        staging.drop(sets)
+        sets = narrowed
 
     near = members.join(likely, "node")
     first = near.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
