@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+from tripscope.llm import suffix_dedup
 from tripscope.llm.byte_pair import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from tripscope.llm.decontaminate import find_contamination
 from tripscope.llm.jaccard_join import signatures, similar_groups
@@ -125,6 +126,17 @@ def test_removed_bytes_are_those_of_strings_seen_earlier(spark, docs):
     assert all((bytes(r.kept), r.n_removed) == expected[r.doc_id] for r in found)
 
 
+@pytest.mark.parametrize("crowded", [5000, 1])
+def test_a_repeated_row_keeps_the_first_occurrence_of_a_shared_passage(spark, monkeypatch, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
+    rng = random.Random(6)
+    shared, *own = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(5))
+    first, second = f"{own[0]}1{shared}2{own[1]}", f"{own[2]}3{shared}4{own[3]}"
+    docs = spark.createDataFrame([(1, first), (1, first), (2, second)], "doc_id long, text string")
+    found = sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(spark, docs).collect())
+    assert found == [(1, first), (1, first), (2, second.replace(shared, ""))]
+
+
 def test_languages_of_texts_with_own_letters(spark):
     rng = random.Random(1)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))

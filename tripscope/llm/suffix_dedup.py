@@ -265,8 +265,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep
     heads = repeats.where("first")
     several = heads.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > CROWDED).alias("crowded"))
     wanted = heads.join(several, "anchor").groupBy("doc", "twin").agg(F.collect_list(F.struct("anchor", "run", "crowded")).alias("wanted"))
+    once = keyed.dropDuplicates(["doc", "twin"]) if repeated_ids else keyed  # a repeated row would pass for a repeat of itself
     parts = (
-        keyed.join(wanted, ["doc", "twin"]).select("text", "doc", "twin", "wanted")
+        once.join(wanted, ["doc", "twin"]).select("text", "doc", "twin", "wanted")
         .transform(map_texts, lambda it: _surroundings(it, length), "anchor long, part long, doc long, twin long, at long, bytes binary")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "twin", "at")
         .transform(map_texts, lambda it: _sort_surroundings(it, length), "doc long, twin long, start long, end long"))
