@@ -112,9 +112,10 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     slot = letter_slots()
     for batch in batches:
-        names, scores = [], []
+        names, scores, n_letters = [], [], []
         for row, end, code, text, letters in _trigrams(batch.column("text"), slot):
             n = end - row
+            n_letters.append(letters)
             near = np.stack([np.bincount(text, model.closeness[code, k], minlength=n) for k in range(len(model.languages))], axis=1) if model.languages else np.zeros((n, 0))
             # A bundle of m nearly orthogonal vectors is about as long as the root of m * dimensions.
             cosine = near / np.sqrt(np.maximum(np.bincount(text, minlength=n), 1) * DIMENSIONS)[:, None]
@@ -127,11 +128,13 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
                 weight = np.exp(4 * (cosine[k] - cosine[k, best]))
                 names.append(model.languages[best])
                 scores.append(float(1 / weight.sum()))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "score"])
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(np.concatenate(n_letters or [[]]), pa.int64())],
+            [*batch.schema.names, "lang_pred", "score", "n_letters"])
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Add lang_pred and score (0 to 1, the share of the best language) to doc_id, text and the columns in keep.
+    """Add lang_pred, score (0 to 1, the share of the best language) and n_letters to doc_id, text and the columns in keep.
 
     Texts that are NULL or have no letter get ``und`` and score 0, as do all texts under a
     model without languages. Ties go to the language that comes first by name.
@@ -139,7 +142,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageMode
     docs = docs.select("doc_id", "text", *keep)
     shared = spark.sparkContext.broadcast(model)
     return map_texts(
-        docs, lambda it: _identify(it, shared.value), StructType([*docs.schema, *StructType.fromDDL("lang_pred string, score double")]))
+        docs, lambda it: _identify(it, shared.value), StructType([*docs.schema, *StructType.fromDDL("lang_pred string, score double, n_letters long")]))
 
 
 def fold(parts: int):
