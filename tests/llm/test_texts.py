@@ -142,9 +142,9 @@ def test_languages_of_texts_with_own_letters(spark):
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
     rows = [(k, make("abcde" if k % 2 else "vwxyz"), "a" if k % 2 else "z") for k in range(40)]
     model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    new = spark.createDataFrame([(1, make("abcde")), (2, make("vwxyz")), (3, None), (4, ""), (5, "12 !")], "doc_id long, text string")
+    new = spark.createDataFrame([(1, make("abcde")), (2, make("vwxyz")), (3, None), (4, ""), (5, "12 !"), (6, "\U0001F600 \U0001F680\U0001F680")], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in identify_languages(spark, new, model).collect()}
-    assert found == {1: "a", 2: "z", 3: "und", 4: "und", 5: "und"}
+    assert found == {1: "a", 2: "z", 3: "und", 4: "und", 5: "und", 6: "und"}
 
 
 def test_statistics_count_repeats_and_lines(spark):

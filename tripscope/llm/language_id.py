@@ -9,8 +9,10 @@ product with every profile is worked out once, and a text just adds them up.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,17 @@ SLOTS = 64  # letters share a vector when they fall into the same slot; a-z neve
 UNKNOWN = "und"
 
 
+@lru_cache(maxsize=1)
 def letter_slots() -> np.ndarray:
-    """Slot of every code point of the first plane; the planes beyond share one slot."""
-    slot = np.zeros(0x10001, np.uint8)
+    """Slot of every code point; letters beyond the first plane share one slot."""
+    slot = np.zeros(sys.maxunicode + 1, np.uint8)
     for code in range(0x10000):
         letter = chr(code).lower()[:1]
         if letter.isalpha():
             slot[code] = ord(letter) - 96 if "a" <= letter <= "z" else 27 + ord(letter) * 7 % (SLOTS - 28)
-    slot[0x10000] = SLOTS - 1
+    for code in range(0x10000, len(slot)):
+        if chr(code).isalpha():
+            slot[code] = SLOTS - 1
     return slot
 
 
@@ -41,7 +46,7 @@ def _trigrams(column: pa.Array, slot: np.ndarray) -> Iterator[tuple[int, int, np
         lead = (data & 0xC0) != 0x80
         codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le", "surrogatepass"), np.uint32)
         count = np.concatenate([[0], np.cumsum(lead)])[offsets]
-        letter = slot[np.minimum(codes, 0x10000)]
+        letter = slot[codes]
         text = np.repeat(np.arange(end - row), np.diff(count))
         letters = np.bincount(text[letter > 0], minlength=end - row)
         # Only one gap between words counts, and texts begin and end with one.
