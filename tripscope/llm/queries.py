@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.llm import byte_pair, decontaminate, html_text, jaccard_join, language_id, quality_classifier, quality_rules, suffix_dedup, url_filter, warc
+from tripscope.llm import byte_pair, decontaminate, html_text, jaccard_join, language_id, quality_classifier, quality_rules, suffix_dedup, token_alignment, toxicity, url_filter, warc
 from tripscope.session import scratch_path
 
 
@@ -60,3 +60,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is a repeat of earlier text, and a digest of the rest."""
     return suffix_dedup.repeats_report(spark, _table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, from its toxic passages."""
+    return toxicity.toxicity_report(spark, _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common those pairs are."""
+    return token_alignment.alignment_report(spark, _table(spark, folder, "documents"))
