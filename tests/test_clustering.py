@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tripscope.operators import clustering as cl
+from tripscope.operators import kmeans
 
 ORIGINS = [(0, 0), (20, 0), (0, 20)]
 OFFSETS = [(0, 0), (0, 2), (2, 0), (2, 2)]
@@ -21,9 +24,7 @@ def blobs(spark):
 def test_three_blobs_choose_three(blobs):
     results = {}
     for k in (2, 3, 4):
-        part = cl.kmeans_partition(blobs, k, seed=42)
-        part.silhouette = cl.silhouette(part)
-        results[k] = part
+        results[k] = cl.kmeans_partition(blobs, k, seed=42)
     best = cl.choose_k({k: (p.silhouette, p.wssse) for k, p in results.items()})
     assert best == 3
     assert results[3].wssse == pytest.approx(24.0)
@@ -118,5 +119,70 @@ def test_agreement_of_partitions_matches_join(blobs):
     three = cl.kmeans_partition(blobs, 3, seed=42)
     two = cl.kmeans_partition(blobs, 2, seed=7)
     by_join = cl.adjusted_rand_index(three.assigned, two.assigned)
-    assert cl.agreement(blobs, three, two) == pytest.approx(by_join)
-    assert cl.agreement(blobs, three, three) == pytest.approx(1.0)
+    index, picked = cl.agreements(blobs, three, [kmeans.Fit(np.array(p.centroids)) for p in (two, three)])
+    assert index == pytest.approx([by_join, 1.0])
+    assert picked == [12, 12]
+
+
+@pytest.fixture(scope="module")
+def cloud(spark):
+    """Points without clear groups, some of them repeated."""
+    points = np.random.default_rng(5).normal(size=(300, 3)).round(2)
+    points[250:] = points[:50]
+    rows = [(k, p.tolist()) for k, p in enumerate(points)]
+    return spark.createDataFrame(rows, "user_id long, components array<double>").repartition(5).checkpoint()
+
+
+def test_fits_are_partitions_and_silhouettes_match_the_evaluator(cloud):
+    evaluator = ClusteringEvaluator(featuresCol="vec", predictionCol="cluster", distanceMeasure="squaredEuclidean")
+    for part in cl.fit_partitions(cloud, [(2, 42), (5, 42), (8, 1)]):
+        rows = part.assigned.toPandas()
+        points, label = np.array(rows["components"].tolist()), rows["cluster"].to_numpy()
+        means = np.array([points[label == c].mean(axis=0) for c in range(part.k)])
+        assert np.bincount(label).tolist() == part.sizes == sorted(part.sizes, reverse=True)
+        assert np.array(part.centroids) == pytest.approx(means)
+        distance = ((points[:, None] - means) ** 2).sum(axis=2)
+        assert (distance[np.arange(len(points)), label] <= distance.min(axis=1) + 1e-9).all()
+        assert part.wssse == pytest.approx(distance.min(axis=1).sum())
+        assert part.silhouette == pytest.approx(evaluator.evaluate(part.assigned.withColumn("vec", array_to_vector("components"))))
+
+
+def test_more_clusters_than_distinct_points(spark):
+    same = spark.createDataFrame([(k, [1.0 * (k % 2), 0.0]) for k in range(9)], "user_id long, components array<double>")
+    two, three = cl.fit_partitions(same, [(2, 42), (3, 42)])
+    assert (two.sizes, two.wssse, three) == ([5, 4], 0.0, None)
+    assert cl.fit_partitions(same.limit(0), [(2, 42)]) == [None]
+
+
+def test_resamples_have_exactly_as_many_picks_and_follow_the_seed(cloud):
+    picks = lambda df, seed: {r.user_id: r.picks for r in kmeans.resample(df, 20, seed).collect()}
+    first = picks(cloud, 42)
+    times = np.array(list(first.values()))
+    assert times.shape == (300, 20) and (times.sum(axis=0) == 300).all()
+    assert (times > 0).mean() == pytest.approx(1 - np.exp(-1), abs=0.02)
+    assert times.var() == pytest.approx(1, abs=0.1)
+    assert first == picks(cloud.repartition(2), 42) != picks(cloud, 43)
+
+
+def test_bootstrap_refits_equal_plain_ones(cloud):
+    published = cl.kmeans_partition(cloud, 4)
+    picks = {r.user_id: r.picks for r in kmeans.resample(cloud, 6, 42).collect()}
+    rows = cloud.toPandas()
+    points = np.array(rows["components"].tolist())
+    nearest = lambda centres: ((points[:, None] - np.array(centres)) ** 2).sum(axis=2).argmin(axis=1)
+    fits = cl.bootstrap_fits(cloud, published, 6, 42)
+    assert [f.draw for f, _, _ in fits] == list(range(6))
+    for fit, index, distinct in fits:
+        times = np.array([picks[u][fit.draw] for u in rows["user_id"]])
+        label = nearest(fit.centres)
+        assert distinct == (times > 0).sum()
+        sizes = [times[label == c].sum() for c in range(4)]
+        assert sizes == sorted(sizes, reverse=True) and min(sizes) > 0
+        assert fit.centres == pytest.approx(np.array([np.average(points[label == c], axis=0, weights=times[label == c]) for c in range(4)]))
+        assert index == pytest.approx(_brute_force_ari(nearest(published.centroids).tolist(), label.tolist()))
+
+
+def test_separated_groups_survive_resampling(blobs):
+    fits = cl.bootstrap_fits(blobs, cl.kmeans_partition(blobs, 3), 50, 42)
+    whole = [index for fit, index, _ in fits if {tuple(np.round(c, -1) // 10 * 10) for c in fit.centres} == {(0, 0), (20, 0), (0, 20)}]
+    assert len(whole) > 40 and whole == pytest.approx([1.0] * len(whole))

@@ -31,11 +31,10 @@ class SegmentationConfig:
     pca_variance: float = 0.9
     k_values: tuple[int, ...] = (2, 3, 4, 5, 6, 7, 8)
     seed: int = 42
-    kmeans_max_iter: int = 100
-    # How many values of k are fitted at once, each as its own Spark jobs.
-    sweep_parallelism: int = 4
     # Further k-means seeds whose assignments are compared with the published one.
     stability_seeds: tuple[int, ...] = (1, 2, 3, 4, 5)
+    # Resamples of the customers that the published partition is refitted on.
+    bootstrap_draws: int = 50
     histogram_bins: int = 10
     # Dates between which customers' moves from label to label are counted.
     snapshot_dates: tuple[dt.date, ...] = (

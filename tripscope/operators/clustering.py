@@ -12,13 +12,12 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.operators import kmeans
 from tripscope.operators.profiles import NUMERIC_FEATURES
 
 
@@ -114,8 +113,10 @@ def _sign_fix(vectors: np.ndarray) -> np.ndarray:
 
 def fit_components(standardised: DataFrame, features: list[str], variance: float = 0.9) -> Components:
     """MLlib PCA over the standardised vectors; k is the fewest leading components whose
-    eigenvalues reach ``variance`` of the total."""
+    eigenvalues reach ``variance`` of the total. Fewer than two customers have no components."""
     d = len(features)
+    if len(standardised.take(2)) < 2:
+        return Components(list(features), np.zeros((d, 0)), np.zeros(0), 0)
     vec = standardised.select(array_to_vector("features").alias("vec"))
     model = PCA(k=d, inputCol="vec", outputCol="pcs").fit(vec)
     loadings = _sign_fix(model.pc.toArray())
@@ -136,7 +137,7 @@ def project(standardised: DataFrame, loadings: list[list[float]], name: str = "c
         w = F.array(*[F.lit(float(x)) for x in weights])
         return F.aggregate(F.zip_with(F.col("features"), w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
 
-    return standardised.select("user_id", F.array(*[score(c) for c in loadings]).alias(name))
+    return standardised.select("user_id", F.array(*[score(c) for c in loadings]).cast("array<double>").alias(name))
 
 
 # --- k-means ------------------------------------------------------------------------------
@@ -153,39 +154,6 @@ def nearest(points: Column, centroids: list[list[float]]) -> tuple[Column, Colum
     return (F.array_position(d, best) - 1).cast("int"), best
 
 
-def _lloyd_pass(
-    scores: DataFrame, dims: int, centres: list[list[float]], previous: tuple[list[list[float]], list[int]] | None
-) -> dict[int, tuple[int, list[float], float, int]]:
-    """One pass over the scores: every point goes to its nearest of ``centres``; per
-    cluster come back its size, mean, squared distance to its centre and the number of
-    points that changed cluster since the previous centres (k rows reach the driver).
-
-    ``previous`` is (the previous centres, for each current centre the index of the
-    previous cluster it is the mean of)."""
-    idx, best = nearest(F.col("components"), centres)
-    if previous is None:
-        moved = F.lit(0)
-    else:
-        before, origin = previous
-        was = nearest(F.col("components"), before)[0]
-        moved = (F.element_at(F.array(*[F.lit(o) for o in origin]), idx + 1) != was).cast("int")
-    rows = (
-        scores.select(idx.alias("cluster"), best.alias("d2"), moved.alias("moved"), "components")
-        .groupBy("cluster")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("d2").alias("d2"),
-            F.sum("moved").alias("moved"),
-            *[F.avg(F.col("components")[i]).alias(f"c{i}") for i in range(dims)],
-        )
-        .collect()
-    )
-    return {
-        r["cluster"]: (r["n"], [float(r[f"c{i}"]) for i in range(dims)], float(r["d2"]), int(r["moved"]))
-        for r in rows
-    }
-
-
 @dataclass
 class Partition:
     k: int
@@ -198,68 +166,46 @@ class Partition:
     label: Column | None = None  # the cluster number as an expression over the scores
 
 
-def _farthest(scores: DataFrame, centres: list[list[float]], n: int) -> list[list[float]]:
-    """The n distinct customers farthest from their nearest centre."""
-    _, distance = nearest(F.col("components"), centres)
-    rows = (
-        scores.select("components", distance.alias("distance")).where("distance > 0").distinct()
-        .orderBy(F.col("distance").desc(), "components").limit(n).collect()
-    )
-    if len(rows) < n:
-        raise ValueError("there are fewer distinct customers than clusters")
-    return [list(r["components"]) for r in rows]
+def fit_partitions(scores: DataFrame, wanted: list[tuple[int, int]]) -> list[Partition | None]:
+    """k-means of the score vectors for every (k, seed), all fitted in the same scans.
 
+    Clusters are numbered by decreasing size (ties: smaller first coordinate of the mean). In
+    the end every customer is nearest its own cluster's mean. None where there are fewer than k
+    distinct customers. ``scores`` is read once per round, so it should be checkpointed.
+    """
+    if not wanted:
+        return []
+    sample, _ = kmeans.take_sample(scores, wanted[0][1])
+    if not len(sample) or not sample.shape[1]:
+        return [None] * len(wanted)
+    fits = [kmeans.Fit(kmeans.starting_centres(sample, np.ones(len(sample)), k, [seed, k])) for k, seed in wanted]
+    kmeans.fit_all(scores, fits)
+    good = [f for f in fits if not f.failed]
+    silhouette = dict(zip(map(id, good), kmeans.silhouettes(scores, good)))
+    return [None if f.failed else _partition(scores, f, silhouette[id(f)]) for f in fits]
+
+
+def _partition(scores: DataFrame, fit: kmeans.Fit, silhouette: float) -> Partition:
+    order = fit.order()
+    idx, _ = nearest(F.col("components"), fit.centres.tolist())
+    label = F.element_at(F.array(*[F.lit(order.index(c)) for c in range(len(order))]), idx + 1).cast("int")
+    return Partition(
+        len(order), scores.withColumn("cluster", label), fit.centres[order].tolist(), fit.sizes[order].tolist(), fit.cost,
+        fit.costs[order].tolist(), silhouette, label)
+
+
+def kmeans_partition(scores: DataFrame, k: int, seed: int = 42) -> Partition:
+    """One partition of ``fit_partitions``; a ValueError if there are fewer than k distinct customers."""
+    (found,) = fit_partitions(scores, [(k, seed)])
+    if found is None:
+        raise ValueError("there are fewer distinct customers than clusters")
+    return found
 
-def kmeans_partition(scores: DataFrame, k: int, seed: int = 42, max_iter: int = 100) -> Partition:
-    """k-means of the score vectors, numbered by decreasing size (ties: smaller first
-    coordinate of the mean).
 
-    MLlib fits the model; Lloyd rounds then continue from its centres until no customer
-    changes cluster. A cluster that runs empty restarts at the customer farthest from its
-    centre; with fewer than k distinct customers that fails with a ValueError. In the end every customer is nearest its own cluster's mean and the reported
-    means and costs agree with the assignment. Each round is one aggregation over the
-    (checkpointed) scores with the centres as literals, so the plan does not grow.
-    """
-    dims = len(scores.select("components").first()["components"])
-    vec = scores.withColumn("vec", array_to_vector("components"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="cluster").fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    previous, cost = None, float("inf")
-    while True:
-        stats = _lloyd_pass(scores, dims, centres, previous)
-        if len(stats) < k:
-            centres = [stats[c][1] for c in sorted(stats)] + _farthest(scores, centres, k - len(stats))
-            previous, cost = None, float("inf")
-            continue
-        total = sum(s[2] for s in stats.values())
-        # Each round lowers the cost; one that does not has only moved ties.
-        if previous is not None and (sum(s[3] for s in stats.values()) == 0 or total >= cost):
-            break
-        cost = total
-        origin = sorted(stats)
-        previous = (centres, origin)
-        centres = [stats[c][1] for c in origin]
-    # ``stats`` holds the clusters of the points nearest ``centres``, keyed by centre index.
-    order = sorted(stats, key=lambda c: (-stats[c][0], centres[c][0] if dims else 0.0, c))
-    renumber = F.array(*[F.lit(order.index(c) if c in stats else -1) for c in range(len(centres))])
-    idx, _ = nearest(F.col("components"), centres)
-    label = F.element_at(renumber, idx + 1).cast("int")
-    assigned = scores.withColumn("cluster", label)
-    centroids = [centres[c] for c in order]
-    sizes = [stats[c][0] for c in order]
-    cluster_wssse = [stats[c][2] for c in order]
-    return Partition(k, assigned, centroids, sizes, float(sum(cluster_wssse)), cluster_wssse, label=label)
-
-
-def silhouette(partition: Partition) -> float:
-    """Mean silhouette with squared Euclidean distances (MLlib's evaluator)."""
-    if len(partition.sizes) < 2:
-        return 0.0
-    vec = partition.assigned.withColumn("vec", array_to_vector("components"))
-    evaluator = ClusteringEvaluator(
-        featuresCol="vec", predictionCol="cluster", metricName="silhouette", distanceMeasure="squaredEuclidean"
-    )
-    return float(evaluator.evaluate(vec))
+def one_cluster(scores: DataFrame) -> Partition:
+    """All customers in cluster 0, where there are too few to tell groups apart."""
+    label = F.lit(0)
+    return Partition(1, scores.withColumn("cluster", label), [], [], 0.0, label=label)
 
 
 def adjusted_rand_index(first: DataFrame, second: DataFrame) -> float:
@@ -278,16 +224,34 @@ def adjusted_rand_index(first: DataFrame, second: DataFrame) -> float:
     return _ari_from_cells([(r["a"], r["b"], int(r["n"])) for r in rows])
 
 
-def agreement(scores: DataFrame, first: Partition, second: Partition) -> float:
-    """Adjusted Rand index of two partitions of the same scores, from one scan: both
-    cluster numbers are expressions over the scores, so no join is needed."""
-    rows = (
-        scores.select(first.label.alias("a"), second.label.alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    return _ari_from_cells([(r["a"], r["b"], int(r["n"])) for r in rows])
+def agreements(scores: DataFrame, published: Partition, others: list[kmeans.Fit]) -> tuple[list[float], list[int]]:
+    """Adjusted Rand index of each fit against the published partition, and how many customers count in its draw.
+
+    Every customer goes to its nearest centre on either side, so one scan without joins serves all fits.
+    """
+    cells, picked = kmeans.overlaps(scores, np.array(published.centroids), others)
+    return [_ari_from_cells(c) for c in cells], picked
+
+
+def bootstrap_fits(scores: DataFrame, published: Partition, draws: int, seed: int) -> list[tuple[kmeans.Fit, float, int]]:
+    """Refit the published partition's k on resamples of the customers.
+
+    Each draw is fitted from two starts, the published centres and fresh ones, and the cheaper
+    fit counts; centres are in order of decreasing cluster size. Returns per draw the fit, its
+    adjusted Rand index over all customers and the number of distinct customers picked.
+    """
+    picked = kmeans.resample(scores, draws, seed).checkpoint(eager=True)
+    sample, times = kmeans.take_sample(picked, seed)
+    starts = [
+        [kmeans.Fit(np.array(published.centroids), d), kmeans.Fit(kmeans.starting_centres(sample, times[:, d], published.k, [seed, d], tries=2), d)]
+        for d in range(draws)]
+    kmeans.fit_all(picked, [f for pair in starts for f in pair])
+    best = [min((f for f in pair if len(f.centres) and not f.failed), key=lambda f: f.cost, default=None) for pair in starts]
+    found = [f for f in best if f is not None]
+    for f in found:
+        f.centres = f.centres[f.order()]
+    index, distinct = agreements(picked, published, found)
+    return list(zip(found, index, distinct))
 
 
 def _pairs(n: int) -> float:

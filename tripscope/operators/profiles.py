@@ -75,10 +75,9 @@ def rule_segment_profiles(segments: DataFrame, features: list[str] = NUMERIC_FEA
     )
 
 
-def segment_profiles(segments: DataFrame, clusters: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Size, share and feature means of each k-means segment."""
-    joined = segments.join(clusters, "user_id", "inner")
-    wide = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("users"), *[F.avg(c).alias(c) for c in features])
+def segment_profiles(clustered: DataFrame, features: list[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Size, share and feature means of each k-means segment, from the features and the cluster of every customer."""
+    wide = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("users"), *[F.avg(c).alias(c) for c in features])
     long = wide.withColumn("_total", F.sum("users").over(Window.partitionBy())).unpivot(
         ["cluster", "users", "_total"], features, "feature", "mean_value"
     )

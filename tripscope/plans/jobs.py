@@ -8,9 +8,13 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import DateType, StructField, StructType, _parse_datatype_string
 
 from tripscope.config import DEFAULT
 from tripscope.operators import customers, reservations, segments, sessions, trips
@@ -295,20 +299,41 @@ def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
     return sessions.monthly_engagement(seg.counted_sessions, seg.active_users)
 
 
-def segment_migration(spark: SparkSession, root: str) -> DataFrame:
-    """Customers moving between labels from one snapshot date to the next.
+def _write_snapshots(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The given columns of the segmentation table as it stood on each snapshot date, with the date as as_of.
 
-    Each snapshot's labels, one row per customer, are written before they are compared.
+    The log is de-duplicated once; that copy holds only the columns the segmentation reads and is
+    deleted when the snapshots are written.
     """
+    seg = _seg(spark, root)
+    path = scratch_path(spark, "snapshots")
+    with export.temporary_table(spark, seg.clean_sessions.drop("ingested_at"), scratch_path(spark, "snapshot_log")) as clean:
+        log = clean.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+        known = Segmentation(replace(seg.tables, sessions=log), seg.cfg, sessions_are_clean=True)
+
+        def write(date: dt.date) -> StructType:
+            table = known.snapshot(date).customer_segments.select("user_id", *columns)
+            table.write.parquet(f"{path}/as_of={date.isoformat()}")
+            return table.schema
+
+        with ThreadPoolExecutor(max_workers=3) as pool:  # planning one snapshot overlaps with running another
+            schema = list(pool.map(write, seg.cfg.snapshot_dates))[0]
+    return spark.read.schema(StructType([*schema, StructField("as_of", DateType())])).parquet(path)
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between labels from one snapshot date to the next."""
     from tripscope.operators import movement
 
-    seg = _seg(spark, root)
-    path = scratch_path(spark, "snapshot_labels")
-    for date in seg.cfg.snapshot_dates:
-        labels = seg.snapshot(date).customer_segments.select("user_id", *segments.LABEL_COLUMNS)
-        labels.write.parquet(f"{path}/as_of={date.isoformat()}")
-    written = spark.read.schema(", ".join(["user_id bigint", *(f"{c} string" for c in segments.LABEL_COLUMNS), "as_of date"])).parquet(path)
-    return movement.segment_migration(written, seg.cfg.snapshot_dates)
+    return movement.segment_migration(_write_snapshots(spark, root, segments.LABEL_COLUMNS), DEFAULT.snapshot_dates)
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature's distribution moves from one snapshot date to the next, to tell
+    when the saved segmentation model needs refitting."""
+    from tripscope.operators import explore
+
+    return explore.feature_drift(_write_snapshots(spark, root, explore.NUMERIC_FEATURES), DEFAULT.snapshot_dates)
 
 
 def discount_response(spark: SparkSession, root: str) -> DataFrame:
@@ -433,7 +458,7 @@ def segment_profiles(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.operators import profiles
 
     wf = _workflow(spark, root)
-    return profiles.segment_profiles(wf.segments, wf.clusters())
+    return profiles.segment_profiles(wf.segments.join(wf.clusters(), "user_id"))
 
 
 def cluster_rule_crosstab(spark: SparkSession, root: str) -> DataFrame:
@@ -449,28 +474,17 @@ def cluster_stability(spark: SparkSession, root: str) -> DataFrame:
     return _workflow(spark, root).stability_table()
 
 
+def cluster_bootstrap_stability(spark: SparkSession, root: str) -> DataFrame:
+    """How far the data-driven segments depend on who is in the data: one row per resample of
+    the customers with its refitted centres and adjusted Rand index against the published assignment."""
+    return _workflow(spark, root).bootstrap_table()
+
+
 def segment_clustering(spark: SparkSession, root: str) -> DataFrame:
-    """The whole workflow in one run: one row per chosen cluster with its size, share,
-    centre in the 2-D projection, and the run's k, silhouette, cost and component count."""
-    wf = _workflow(spark, root)
-    proj = wf.projection_2d()
-    total = wf.segments.count()
-    p = wf.final
-    return (
-        proj.groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("users"), F.avg("pc1").alias("pc1_mean"), F.avg("pc2").alias("pc2_mean"))
-        .select(
-            "cluster",
-            "users",
-            (F.col("users") / F.lit(float(total))).alias("share"),
-            "pc1_mean",
-            "pc2_mean",
-            F.lit(wf.best_k).alias("k"),
-            F.lit(p.silhouette).alias("silhouette"),
-            F.lit(p.wssse).alias("wssse"),
-            F.lit(wf.components.k).alias("k_pca"),
-        )
-    )
+    """The whole workflow in one run: size, place in the 2-D projection and feature means of every
+    chosen cluster beside the statistics of all customers, with the run's k, silhouette, cost and
+    component count. The clustered customers stay in the output folder."""
+    return _workflow(spark, root).report(output_path(spark, "clustered_customers"))
 
 
 # --- streaming ------------------------------------------------------------------------------

@@ -9,16 +9,19 @@ executor only costs the rereads.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.config import DEFAULT, SegmentationConfig
 from tripscope.operators import clustering as cl
-from tripscope.operators.profiles import NUMERIC_FEATURES
+from tripscope.operators import kmeans
+from tripscope.operators.explore import SUMMARY_COLUMNS, feature_summary
+from tripscope.operators.profiles import NUMERIC_FEATURES, segment_profiles
 from tripscope.session import checkpoint_root
+from tripscope.sources import export
 
 
 class SegmentClustering:
@@ -47,35 +50,32 @@ class SegmentClustering:
         return c.loadings[:, : c.k].T.tolist()
 
     @cached_property
-    def scores(self) -> DataFrame:
-        return cl.project(self.standardised, self.kept_loadings()).checkpoint(eager=True)
+    def projected(self) -> DataFrame:
+        """user_id, components (the kept scores) and plot (the first two scores) of every customer."""
+        c = self.components
+        loadings = c.loadings[:, : max(c.k, 2)].T.tolist()
+        scores = cl.project(self.standardised, loadings, "plot")
+        return scores.select("user_id", F.slice("plot", 1, c.k).alias("components"), F.slice("plot", 1, 2).alias("plot")).checkpoint(eager=True)
 
-    def _fit(self, k: int) -> cl.Partition:
-        part = cl.kmeans_partition(self.scores, k, self.cfg.seed, self.cfg.kmeans_max_iter)
-        part.silhouette = cl.silhouette(part)
-        return part
+    @property
+    def scores(self) -> DataFrame:
+        return self.projected.select("user_id", "components")
 
     @cached_property
     def sweep(self) -> dict[int, cl.Partition]:
-        """One partition per k. The fits are independent, so several run as concurrent
-        Spark jobs over the same checkpointed scores; each keeps its own seed, so the
-        result does not depend on the parallelism."""
-        self.scores  # checkpointed once, before the concurrent fits share it
+        """One partition per k, all fitted in the same scans; a k that exceeds the number of distinct customers is left out."""
         ks = list(self.cfg.k_values)
-        workers = max(1, min(self.cfg.sweep_parallelism, len(ks)))
-        if workers == 1:
-            return {k: self._fit(k) for k in ks}
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            parts = list(pool.map(self._fit, ks))
-        return dict(zip(ks, parts))
+        found = cl.fit_partitions(self.scores, [(k, self.cfg.seed) for k in ks])
+        return {k: part for k, part in zip(ks, found) if part is not None}
 
     @cached_property
     def best_k(self) -> int:
-        return cl.choose_k({k: (p.silhouette, p.wssse) for k, p in self.sweep.items()})
+        """The chosen k; 1 if there are too few customers to tell groups apart."""
+        return cl.choose_k({k: (p.silhouette, p.wssse) for k, p in self.sweep.items()}) if self.sweep else 1
 
-    @property
+    @cached_property
     def final(self) -> cl.Partition:
-        return self.sweep[self.best_k]
+        return self.sweep[self.best_k] if self.sweep else cl.one_cluster(self.scores)
 
     def model(self) -> cl.SegmentationModel:
         return cl.SegmentationModel(self.scaler, self.kept_loadings(), self.final.centroids, self.best_k, self.cfg.seed)
@@ -96,7 +96,7 @@ class SegmentClustering:
         cum = share.cumsum()
         rows = [
             (j + 1, float(c.eigenvalues[j]), float(share[j]), float(cum[j]), j + 1 <= c.k)
-            for j in range(len(self.features))
+            for j in range(len(c.eigenvalues))
         ]
         return self.spark.createDataFrame(
             rows, "component int, eigenvalue double, share double, cumulative_share double, kept boolean"
@@ -109,8 +109,8 @@ class SegmentClustering:
         return self.spark.createDataFrame([(k, p.silhouette) for k, p in self.sweep.items()], "k int, silhouette double")
 
     def choice_table(self) -> DataFrame:
-        p = self.final
-        return self.spark.createDataFrame([(self.best_k, p.silhouette, p.wssse)], "k int, silhouette double, wssse double")
+        rows = [(self.best_k, self.final.silhouette, self.final.wssse)] if self.sweep else []
+        return self.spark.createDataFrame(rows, "k int, silhouette double, wssse double")
 
     def centroids_table(self) -> DataFrame:
         p = self.final
@@ -121,23 +121,48 @@ class SegmentClustering:
         """k-means at the chosen k refitted from each of the further seeds: its cost and
         the adjusted Rand index of its assignment against the published one. Values near
         1 mean the segments do not hinge on the starting centres."""
-        k = self.best_k
-        published = self.final
+        seeds = list(self.cfg.stability_seeds) if self.sweep else []
+        parts = cl.fit_partitions(self.scores, [(self.best_k, seed) for seed in seeds])
+        index, _ = cl.agreements(self.scores, self.final, [kmeans.Fit(np.array(p.centroids)) for p in parts])
+        rows = [(seed, self.best_k, part.wssse, value) for seed, part, value in zip(seeds, parts, index)]
+        return self.spark.createDataFrame(rows, "seed int, k int, wssse double, adjusted_rand_index double")
 
-        def refit(seed: int) -> tuple[int, int, float, float]:
-            part = cl.kmeans_partition(self.scores, k, seed, self.cfg.kmeans_max_iter)
-            return seed, k, part.wssse, cl.agreement(self.scores, published, part)
+    def bootstrap_table(self) -> DataFrame:
+        """k-means at the chosen k refitted on resamples of the customers, one row per draw.
 
-        seeds = list(self.cfg.stability_seeds)
-        workers = max(1, min(self.cfg.sweep_parallelism, len(seeds)))
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            rows = list(pool.map(refit, seeds))
-        return self.spark.createDataFrame(rows, "seed int, k int, wssse double, adjusted_rand_index double")
+        Values of the adjusted Rand index near 1 mean the segments do not hinge on who happens
+        to be in the data. A draw with fewer distinct customers than clusters is left out."""
+        fits = cl.bootstrap_fits(self.scores, self.final, self.cfg.bootstrap_draws, self.cfg.seed) if self.sweep else []
+        rows = [(fit.draw + 1, distinct, fit.centres.tolist(), index) for fit, index, distinct in fits]
+        return self.spark.createDataFrame(rows, "draw int, distinct_users bigint, centroids array<array<double>>, adjusted_rand_index double")
 
     def projection_2d(self) -> DataFrame:
-        c = self.components
-        first_two = c.loadings[:, : min(2, c.loadings.shape[1])].T.tolist()
-        pcs = cl.project(self.standardised, first_two, "pc")
-        return pcs.join(self.clusters(), "user_id").select(
-            "user_id", F.col("pc")[0].alias("pc1"), F.col("pc")[1].alias("pc2"), "cluster"
-        )
+        """First two scores and cluster of every customer, from one row of the scores. pc2 is NULL with a single feature."""
+        return self.projected.select(
+            "user_id", F.get("plot", F.lit(0)).alias("pc1"), F.get("plot", F.lit(1)).alias("pc2"), self.final.label.alias("cluster"))
+
+    def clustered(self, path: str) -> DataFrame:
+        """The features of every customer with cluster, pc1 and pc2, written to ``path`` and read back."""
+        table = self.segments.select("user_id", *self.features).join(self.projection_2d(), "user_id")
+        export.write_table(table, path)
+        return export.read_table(self.spark, path, table.schema)
+
+    def report(self, path: str) -> DataFrame:
+        """The whole run as one table, one row per cluster and feature.
+
+        users, share, pc1_mean and pc2_mean describe the cluster; cluster_mean is the feature's mean
+        in it, beside the feature's statistics over all customers. lift is how many standard
+        deviations the cluster lies above them. The run's k, silhouette, cost and number of
+        components are repeated in every row. All parts are read from one written table.
+        """
+        clustered = self.clustered(path)
+        profiles = segment_profiles(clustered, features=self.features)
+        places = clustered.groupBy("cluster").agg(F.avg("pc1").alias("pc1_mean"), F.avg("pc2").alias("pc2_mean"))
+        summary = feature_summary(clustered, self.features)
+        lift = F.try_divide(F.col("cluster_mean") - F.col("mean"), F.col("stddev"))
+        return (
+            profiles.withColumnRenamed("mean_value", "cluster_mean").join(F.broadcast(places), "cluster").join(F.broadcast(summary), "feature")
+            .select(
+                "cluster", "users", "share", "pc1_mean", "pc2_mean", "feature", "cluster_mean", lift.alias("lift"), *SUMMARY_COLUMNS[1:],
+                F.lit(self.best_k).alias("k"), F.lit(self.final.silhouette).cast("double").alias("silhouette"), F.lit(self.final.wssse).alias("wssse"),
+                F.lit(self.components.k).alias("k_pca")))

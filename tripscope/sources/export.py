@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return spark.read.schema(schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, df: DataFrame, path: str) -> Iterator[DataFrame]:
+    """``df`` written to ``path``, a new folder, and read back; the folder is deleted afterwards."""
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield read_table(spark, path, df.schema)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def has_table(spark: SparkSession, path: str) -> bool:
     """Whether an earlier run has written something to ``path``."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
