@@ -1,6 +1,7 @@
 """Streaming upkeep: landed in several files, stopped, restarted and replayed, the
 streamed tables must equal the batch results over the whole log."""
 
+import datetime as dt
 import os
 import time
 
@@ -10,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscope.plans.segmentation import Segmentation
+from tripscope.sources.schemas import SESSIONS
 from tripscope.sources.tables import load_tables
 from tripscope.streaming import sessions_stream as st
+from tripscope.streaming.buckets import BUCKETS, BucketedTable, buckets_of
 
 PARTS = 4
 
@@ -85,7 +88,7 @@ def test_trip_status_equals_batch(spark, streamed):
         F.count(F.lit(1)).alias("sessions"),
         F.count(F.when(F.col("cancellation"), 1)).alias("cancelling_sessions"),
     ).withColumn("cancelled", F.col("cancelling_sessions") > 0)
-    got = st.read_latest(spark, f"{states['trips']}/{st.TRIP_STATUS}", st.TRIP_STATUS_SCHEMA)
+    got = BucketedTable(spark, f"{states['trips']}/{st.TRIP_STATUS}", "trip_id", st.TRIP_STATUS_SCHEMA).read()
     _close(_rows(got.select("trip_id", "sessions", "cancelling_sessions", "cancelled"), [0]), _rows(want, [0]))
 
 
@@ -97,7 +100,7 @@ def test_engagement_totals_equal_batch(spark, streamed):
         F.sum("number_of_page_click_per_trip").alias("c"),
         (F.coalesce(F.sum("minutes_centi"), F.lit(0)) / F.lit(100.0)).alias("m"),
     )
-    got = st.read_latest(spark, f"{states['engagement']}/{st.ENGAGEMENT}", st.ENGAGEMENT_SCHEMA)
+    got = BucketedTable(spark, f"{states['engagement']}/{st.ENGAGEMENT}", "user_id", st.ENGAGEMENT_SCHEMA).read()
     _close(_rows(got, [0]), _rows(want, [0]))
 
 
@@ -106,6 +109,49 @@ def test_segments_equal_batch(spark, streamed):
     want = Segmentation.from_path(spark, root).customer_segments
     from tripscope.operators.segments import SEGMENTS_DDL
 
-    got = st.read_latest(spark, f"{states['segments']}/{st.SEGMENTS}", SEGMENTS_DDL)
+    got = BucketedTable(spark, f"{states['segments']}/{st.SEGMENTS}", "user_id", SEGMENTS_DDL).read()
     assert got.columns == want.columns
     _close(_rows(got, [0]), _rows(want, [0]))
+
+
+def test_small_batch_leaves_other_buckets_alone(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/t", "k", "k bigint, v string")
+    rows = lambda pairs: spark.createDataFrame(pairs, "k bigint, v string")
+    table.replace(0, rows([(k, "a") for k in range(1000)]), rows([(k, "a") for k in range(1000)]))
+    first = table._folders()
+    assert len(first) == BUCKETS
+    changed = rows([(5, "b"), (6, "b")])
+    table.replace(1, changed, changed.where("k = 5"))
+    own = buckets_of(changed, "k")
+    second = table._folders()
+    assert {b for b in first if second[b] != first[b]} == set(own)
+    want = {k: "a" for k in range(1000) if k != 6} | {5: "b"}
+    assert {r.k: r.v for r in table.read().collect()} == want
+    assert {r.k for r in table.read(own).collect()} < set(want)
+    # Repeated after a stop, the batch starts from the state before it.
+    again = BucketedTable(spark, f"{scratch}/t", "k", "k bigint, v string")
+    again.replace(1, changed, changed.where("k = 5"))
+    assert {r.k: r.v for r in again.read().collect()} == want
+
+
+def test_replaced_buckets_are_deleted_a_batch_later(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/t", "k", "k bigint, v bigint")
+    folders = []
+    for batch in range(4):
+        row = spark.createDataFrame([(1, batch)], "k bigint, v bigint")
+        table.replace(batch, row, row)
+        folders += table._folders().values()
+    assert [os.path.exists(f) for f in folders] == [False, False, True, True]
+
+
+def test_cancellation_by_another_customer_reaches_the_trip(spark, data_dir, scratch):
+    """Made-up sessions: customer 2 cancels a trip that customer 1 booked in an earlier batch."""
+    static = load_tables(spark, f"{data_dir}/sf0.001")
+    start = dt.datetime(2023, 3, 1)
+    row = lambda k, user, trip, cancels: (f"s{k}", user, trip, start, start + dt.timedelta(minutes=5), False, False, None, None, 10, cancels, start + dt.timedelta(days=k))
+    batches = [[row(0, 1, "t", False), row(1, 3, None, False)], [row(2, 2, "t", True)], [row(3, 2, "t", True), row(2, 2, "t", True)]]
+    handle = st.engagement_handler(spark, scratch, static)
+    for k, batch in enumerate(batches):
+        handle(spark.createDataFrame(batch, SESSIONS), k)
+    found = BucketedTable(spark, f"{scratch}/{st.ENGAGEMENT}", "user_id", st.ENGAGEMENT_SCHEMA).read().collect()
+    assert {r.user_id: r.total_number_of_sessions for r in found} == {1: 2, 2: 4, 3: 1}

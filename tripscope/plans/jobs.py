@@ -24,6 +24,7 @@ from tripscope.session import output_path, scratch_path, tune_session
 from tripscope.sources import export
 from tripscope.sources.schemas import SESSIONS
 from tripscope.sources.tables import load_tables, read_table
+from tripscope.streaming.buckets import BucketedTable
 
 
 def _seg(spark: SparkSession, root: str) -> Segmentation:
@@ -519,7 +520,7 @@ def trip_status_stream(spark: SparkSession, root: str) -> DataFrame:
     _stream_tables(spark, root)
     state = output_path(spark, "stream_trips")
     st.run(spark, _log_files(root), state, st.trip_status_handler(spark, state), glob=None, max_files=STREAM_FILES)
-    return st.read_latest(spark, f"{state}/{st.TRIP_STATUS}", st.TRIP_STATUS_SCHEMA)
+    return BucketedTable(spark, f"{state}/{st.TRIP_STATUS}", "trip_id", st.TRIP_STATUS_SCHEMA).read()
 
 
 def engagement_totals_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -528,7 +529,7 @@ def engagement_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     static = _stream_tables(spark, root)
     state = output_path(spark, "stream_engagement")
     st.run(spark, _log_files(root), state, st.engagement_handler(spark, state, static), glob=None, max_files=STREAM_FILES)
-    return st.read_latest(spark, f"{state}/{st.ENGAGEMENT}", st.ENGAGEMENT_SCHEMA)
+    return BucketedTable(spark, f"{state}/{st.ENGAGEMENT}", "user_id", st.ENGAGEMENT_SCHEMA).read()
 
 
 def customer_segments_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -538,4 +539,4 @@ def customer_segments_stream(spark: SparkSession, root: str) -> DataFrame:
     state = output_path(spark, "stream_segments")
     st.record_as_of(spark, state, DEFAULT.as_of)
     st.run(spark, _log_files(root), state, st.segments_handler(spark, state, static), glob=None, max_files=STREAM_FILES)
-    return st.read_latest(spark, f"{state}/{st.SEGMENTS}", segments.SEGMENTS_DDL)
+    return BucketedTable(spark, f"{state}/{st.SEGMENTS}", "user_id", segments.SEGMENTS_DDL).read()

@@ -41,17 +41,16 @@ class Segmentation:
         tables: TravelTables,
         cfg: SegmentationConfig = DEFAULT,
         sessions_are_clean: bool = False,
-        only_users: DataFrame | None = None,
+        cancel_counts: DataFrame | None = None,
         clean_path: str | None = None,
     ):
         """``sessions_are_clean`` skips de-duplication for a log that already holds one
-        row per session_id; ``only_users`` (a frame of user_id) restricts the counted
-        sessions, and so every output, to those customers, as incremental refreshes do.
-        Cancellations are still counted over the whole log."""
+        row per session_id. ``cancel_counts`` (trip_id, n_cancel) stands in for the log's own
+        cancellations where it holds only some customers' sessions, as in incremental refreshes."""
         self.tables = tables
         self.cfg = cfg
         self.sessions_are_clean = sessions_are_clean
-        self.only_users = only_users
+        self.known_cancel_counts = cancel_counts
         self.clean_path = clean_path
 
     @classmethod
@@ -80,14 +79,13 @@ class Segmentation:
 
     @cached_property
     def cancel_counts(self) -> DataFrame:
+        if self.known_cancel_counts is not None:
+            return self.known_cancel_counts
         return sessions.cancellation_counts(self.clean_sessions)
 
     @cached_property
     def counted_sessions(self) -> DataFrame:
-        counted = sessions.counted_sessions(self.clean_sessions, self.tables.session_exclusions, self.cfg.cohort_start)
-        if self.only_users is not None:
-            counted = counted.join(self.only_users.select("user_id").distinct(), "user_id", "left_semi")
-        return counted
+        return sessions.counted_sessions(self.clean_sessions, self.tables.session_exclusions, self.cfg.cohort_start)
 
     @cached_property
     def marked_parts(self) -> tuple[DataFrame, DataFrame]:

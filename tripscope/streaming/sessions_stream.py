@@ -4,14 +4,14 @@ Sessions are read as a file stream in arrival order. Each micro-batch goes throu
 ``foreachBatch``:
 
 1. it keeps the earliest delivery of each session_id in the batch and drops ids already
-   in the clean log (written by earlier batches);
+   in the clean log. The log is stored by bucket of the customer, and copies of a session
+   share their customer, so only the buckets of the batch's customers are read;
 2. it writes the new sessions to ``clean/batch=<id>``, replacing that folder, so a batch
    replayed after a restart rewrites exactly its own output;
-3. derived tables are refreshed for the customers or trips the batch touched and
-   written as a new version ``<table>/v=<id>`` (older rows of untouched keys copied,
-   touched keys recomputed). A version is complete once its ``_SUCCESS`` file exists.
+3. derived tables are recomputed for the customers or trips that the batch touches, and
+   only their buckets are rewritten (see ``buckets``).
 
-Progress lives in the stream's checkpoint folder; together with the idempotent writes a
+Progress lives in the stream's checkpoint folder; together with the repeatable writes a
 stop and restart at any point neither loses nor double counts a session.
 """
 
@@ -22,66 +22,36 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripscope.config import DEFAULT, SegmentationConfig
 from tripscope.operators import segments as seg_ops
 from tripscope.operators import sessions as sess_ops
 from tripscope.plans.segmentation import Segmentation
+from tripscope.session import checkpoint_root
 from tripscope.sources.schemas import SESSIONS
 from tripscope.sources.tables import TravelTables
+from tripscope.streaming.buckets import BucketedTable, bucket_of, buckets_of, file_system
 
 CLEAN = "clean"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _stored_schema() -> StructType:
+    return StructType([*SESSIONS.fields, *StructType.fromDDL("replaces boolean, batch int, bucket int").fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    """Complete versions of a versioned table, ascending."""
-    fs, p = _hadoop_fs(spark, table)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    return versions[-1] if versions else None
-
-
-def read_version(spark: SparkSession, table: str, version: int, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{table}/v={version}")
-
-
-def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    v = latest_version(spark, table)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, table, v, schema)
-
-
-def read_clean(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
-    """The clean log written so far (optionally only batches before ``before``)."""
+def read_clean(spark: SparkSession, state: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """The clean log written so far, optionally only from batches before ``before`` or in some customer buckets."""
     path = f"{state}/{CLEAN}"
-    if not _exists(spark, path):
+    fs, p = file_system(spark, path)
+    if not fs.exists(p):
         return spark.createDataFrame([], SESSIONS)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(_stored_schema()).parquet(path)
     if before is not None:
         df = df.where(F.col("batch") < before)
-    return sess_ops.deduplicate_sessions(df.select(*[F.col(f.name).cast(f.dataType) for f in SESSIONS.fields]))
+    if buckets is not None:
+        df = df.where(F.col("bucket").isin(buckets))
+    return sess_ops.deduplicate_sessions(df.drop("replaces", "batch", "bucket"))
 
 
 def append_new_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> DataFrame:
@@ -92,36 +62,16 @@ def append_new_sessions(spark: SparkSession, batch: DataFrame, batch_id: int, st
     stored row, in ``read_clean``, without a change to the tables built on it.
     """
     earliest = sess_ops.deduplicate_sessions(batch)
-    seen = read_clean(spark, state, before=batch_id).select("session_id", F.col("ingested_at").alias("_seen"))
+    known = read_clean(spark, state, batch_id, buckets_of(batch, "user_id"))
+    seen = known.select("session_id", F.col("ingested_at").alias("_seen"))
     new = (
         earliest.join(seen, "session_id", "left")
         .where(F.col("_seen").isNull() | (F.col("ingested_at") < F.col("_seen")))
-        .select(*[f.name for f in SESSIONS.fields], F.col("_seen").isNotNull().alias("replaces"))
+        .select(*[f.name for f in SESSIONS.fields], F.col("_seen").isNotNull().alias("replaces"), bucket_of("user_id").alias("bucket"))
     )
     target = f"{state}/{CLEAN}/batch={batch_id}"
-    new.write.mode("overwrite").parquet(target)
-    return spark.read.schema(new.schema).parquet(target).where(~F.col("replaces")).drop("replaces")
-
-
-def _upsert(spark: SparkSession, table: str, batch_id: int, key: str, schema: str, fresh: DataFrame,
-            touched: DataFrame) -> None:
-    """New version of ``table``: previous rows whose key is not touched, plus ``fresh``."""
-    prev = latest_version(spark, table, before=batch_id)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    out = fresh.select(*cols)
-    if prev is not None:
-        kept = read_version(spark, table, prev, schema).join(touched.select(key).distinct(), key, "left_anti")
-        out = kept.unionByName(out)
-    out.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-
-def _touched_users(clean_all: DataFrame, new: DataFrame) -> DataFrame:
-    """Customers whose rows can change: those with new sessions, and those whose trips
-    received a new cancelling session (their earlier sessions now count more often)."""
-    direct = new.select("user_id")
-    cancelled = new.where(F.col("trip_id").isNotNull() & F.col("cancellation")).select("trip_id").distinct()
-    via_trips = clean_all.join(cancelled, "trip_id", "left_semi").select("user_id")
-    return direct.unionByName(via_trips).distinct()
+    new.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+    return spark.read.schema(new.schema).parquet(target).where(~F.col("replaces")).drop("replaces", "bucket")
 
 
 def sessions_stream(
@@ -164,7 +114,7 @@ TRIP_STATUS_SCHEMA = (
 
 def trip_status_handler(spark: SparkSession, state: str) -> Callable[[DataFrame, int], None]:
     """Per trip: sessions, cancelling sessions, first and last start; merged incrementally."""
-    table = f"{state}/{TRIP_STATUS}"
+    table = BucketedTable(spark, f"{state}/{TRIP_STATUS}", "trip_id", TRIP_STATUS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = append_new_sessions(spark, batch, batch_id, state).where(F.col("trip_id").isNotNull())
@@ -174,18 +124,16 @@ def trip_status_handler(spark: SparkSession, state: str) -> Callable[[DataFrame,
             F.min("session_start").alias("first_session_start"),
             F.max("session_start").alias("last_session_start"),
         )
-        prev_v = latest_version(spark, table, before=batch_id)
-        merged = delta
-        if prev_v is not None:
-            prev = read_version(spark, table, prev_v, TRIP_STATUS_SCHEMA).join(delta.select("trip_id"), "trip_id", "left_semi")
-            merged = prev.drop("cancelled").unionByName(delta).groupBy("trip_id").agg(
+
+        def merge(rows: DataFrame) -> DataFrame:
+            return rows.drop("cancelled").unionByName(delta).groupBy("trip_id").agg(
                 F.sum("sessions").alias("sessions"),
                 F.sum("cancelling_sessions").alias("cancelling_sessions"),
                 F.min("first_session_start").alias("first_session_start"),
                 F.max("last_session_start").alias("last_session_start"),
-            )
-        merged = merged.withColumn("cancelled", F.col("cancelling_sessions") > 0)
-        _upsert(spark, table, batch_id, "trip_id", TRIP_STATUS_SCHEMA, merged, delta)
+            ).withColumn("cancelled", F.col("cancelling_sessions") > 0)
+
+        table.update(batch_id, delta, merge)
 
     return handle
 
@@ -197,28 +145,55 @@ ENGAGEMENT_SCHEMA = (
 )
 
 
-def _refresh(spark: SparkSession, state: str, batch_id: int, static: TravelTables, cfg: SegmentationConfig,
-             batch: DataFrame) -> tuple[Segmentation, DataFrame]:
-    new = append_new_sessions(spark, batch, batch_id, state)
-    clean_all = read_clean(spark, state)
-    touched = _touched_users(clean_all, new)
-    tables = TravelTables(clean_all, static.users, static.flights, static.hotels, static.session_exclusions)
-    return Segmentation(tables, cfg, sessions_are_clean=True, only_users=touched), touched
+TRIP_USERS = "trip_users"
+TRIP_USERS_SCHEMA = "trip_id string, user_id bigint, cancelling_sessions bigint"
+
+
+class _Refresh:
+    """The segmentation stages of just the customers whose rows a batch can change.
+
+    These are the customers with new sessions, and those whose trips received a new cancelling
+    session, as their earlier sessions now count more often. An index from trips to customers
+    finds them without reading the log."""
+
+    def __init__(self, spark: SparkSession, state: str, static: TravelTables, cfg: SegmentationConfig):
+        self.spark, self.state, self.static, self.cfg = spark, state, static, cfg
+        self.trips = BucketedTable(spark, f"{state}/{TRIP_USERS}", "trip_id", TRIP_USERS_SCHEMA)
+        checkpoint_root(spark)
+
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[Segmentation, DataFrame]:
+        new = append_new_sessions(self.spark, batch, batch_id, self.state)
+        booked = new.where(F.col("trip_id").isNotNull())
+        delta = booked.groupBy("trip_id", "user_id").agg(F.count(F.when(F.col("cancellation"), 1)).alias("cancelling_sessions"))
+        self.trips.update(batch_id, delta, lambda rows: rows.unionByName(delta).groupBy("trip_id", "user_id").agg(
+            F.sum("cancelling_sessions").alias("cancelling_sessions")))
+
+        cancelled = booked.where("cancellation").select("trip_id").distinct()
+        fellow = self.trips.read(buckets_of(cancelled, "trip_id")).join(cancelled, "trip_id", "left_semi").select("user_id")
+        touched = new.select("user_id").unionByName(fellow).distinct().checkpoint(eager=True)
+
+        sessions = read_clean(self.spark, self.state, buckets=buckets_of(touched, "user_id")).join(touched, "user_id", "left_semi")
+        own = sessions.where(F.col("trip_id").isNotNull()).select("trip_id").distinct()
+        cancels = self.trips.read(buckets_of(own, "trip_id")).groupBy("trip_id").agg(F.sum("cancelling_sessions").alias("n_cancel"))
+        flights, hotels = (t.join(own, "trip_id", "left_semi") for t in (self.static.flights, self.static.hotels))
+        tables = TravelTables(sessions, self.static.users, flights, hotels, self.static.session_exclusions)
+        return Segmentation(tables, self.cfg, sessions_are_clean=True, cancel_counts=cancels.where("n_cancel > 0")), touched
 
 
 def engagement_handler(spark: SparkSession, state: str, static: TravelTables,
                        cfg: SegmentationConfig = DEFAULT) -> Callable[[DataFrame, int], None]:
     """Session, click and minute totals over every customer's trip rows (no filters)."""
-    table = f"{state}/{ENGAGEMENT}"
+    table = BucketedTable(spark, f"{state}/{ENGAGEMENT}", "user_id", ENGAGEMENT_SCHEMA)
+    refresh = _Refresh(spark, state, static, cfg)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seg, touched = _refresh(spark, state, batch_id, static, cfg, batch)
+        seg, touched = refresh.add(batch, batch_id)
         totals = seg.trip_parts.all_rows().groupBy("user_id").agg(
             F.coalesce(F.sum("number_of_sessions_per_trip"), F.lit(0)).cast("long").alias("total_number_of_sessions"),
             F.coalesce(F.sum("number_of_page_click_per_trip"), F.lit(0)).cast("long").alias("total_number_of_page_clicks"),
             (F.coalesce(F.sum("minutes_centi"), F.lit(0)) / F.lit(100.0)).alias("total_session_duration_in_minutes"),
         )
-        _upsert(spark, table, batch_id, "user_id", ENGAGEMENT_SCHEMA, totals, touched)
+        table.replace(batch_id, touched, totals)
 
     return handle
 
@@ -229,11 +204,12 @@ SEGMENTS = "customer_segments"
 def segments_handler(spark: SparkSession, state: str, static: TravelTables,
                      cfg: SegmentationConfig = DEFAULT) -> Callable[[DataFrame, int], None]:
     """The segmentation table, recomputed for the customers each batch touches."""
-    table = f"{state}/{SEGMENTS}"
+    table = BucketedTable(spark, f"{state}/{SEGMENTS}", "user_id", seg_ops.SEGMENTS_DDL)
+    refresh = _Refresh(spark, state, static, cfg)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seg, touched = _refresh(spark, state, batch_id, static, cfg, batch)
-        _upsert(spark, table, batch_id, "user_id", seg_ops.SEGMENTS_DDL, seg.customer_segments, touched)
+        seg, touched = refresh.add(batch, batch_id)
+        table.replace(batch_id, touched, seg.customer_segments)
 
     return handle
 
