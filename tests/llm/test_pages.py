@@ -1,9 +1,12 @@
 """Web page operators on small pages made up for the tests."""
+import gzip
 import hashlib
+import io
+from pathlib import Path
 
 from tripscope.llm.html_text import extract_main_text, main_text
-from tripscope.llm.url_filter import judge_urls
-from tripscope.llm.warc import read_archive, read_manifest, write_archive
+from tripscope.llm.url_filter import HostRule, judge_urls
+from tripscope.llm.warc import parse_records, read_archive, read_manifest, write_archive
 
 
 def test_archive_round_trip_with_revisits_and_small_files(spark, scratch):
@@ -50,3 +53,32 @@ def test_main_text(spark):
     assert main_text(plain).endswith("\nYes.") and "Home" not in main_text(plain)
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<!-- open")], "page_id long, url string, html string")
     assert [r.n_chars for r in extract_main_text(pages).orderBy("page_id").collect()][:2] == [0, 0]
+
+
+def test_archives_of_the_same_pages_are_equal(spark, scratch):
+    """Repeated and missing page_ids included; every record has a name of its own."""
+    rows = [(k % 70 if k % 9 else None, f"http://a/{k % 5}", f"<p>{'text ' * (k % 40)}") for k in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for k, parts in enumerate((1, 7)):
+        write_archive(spark, pages.repartition(parts), f"{scratch}/{k}", roll_bytes=2000)
+    files = [{f.name: f.read_bytes() for f in Path(f"{scratch}/{k}").glob("part-*")} for k in (0, 1)]
+    assert files[0] == files[1] and len(files[0]) > 32
+    names = [fields["WARC-Record-ID"] for data in files[0].values() for fields, _ in parse_records(io.BytesIO(gzip.decompress(data)))]
+    assert len(set(names)) == len(names) == 400
+    assert read_archive(spark, f"{scratch}/0").rdd.getNumPartitions() > 32
+    write_archive(spark, pages.limit(0), f"{scratch}/none")
+    assert read_archive(spark, f"{scratch}/none").collect() == []
+
+
+def test_rules_beyond_ascii_and_without_tokens(spark):
+    urls = ["http://почта.рф/en/", "http://рф/", "http://x.рф.com/", "http://-/a", "http://b.-/", "http://a.b/é", "http://a.b/éa"]
+    rules = (HostRule("рф/", "block"), HostRule("-/", "block"), HostRule("a.b/é", "block"))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.rule for r in judge_urls(spark, pages, rules, ()).collect()}
+    assert found == dict(enumerate(["рф/", "рф/", None, "-/", "-/", "a.b/é", "a.b/é"]))
+    assert judge_urls(spark, pages.limit(0)).collect() == []
+
+
+def test_markup_that_looks_like_quotes_or_words():
+    assert main_text("<article><p title=it's>One two three.</p><p>They don't stop.</p></article>") == "One two three.\nThey don't stop."
+    assert main_text("<article><p>super<wbr>cali<img src=a>fragil <a title=\"x > y\" href='>'>istic</a></p></article>") == "supercalifragil istic"

@@ -11,7 +11,7 @@ import tiktoken
 from tripscope.llm import suffix_dedup
 from tripscope.llm.byte_pair import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from tripscope.llm.decontaminate import find_contamination
-from tripscope.llm.jaccard_join import signatures, similar_groups
+from tripscope.llm.jaccard_join import links_within, signatures, similar_groups
 from tripscope.llm.language_id import identify_languages, learn_languages
 from tripscope.llm.quality_classifier import fit_quality, learn_quality, score_quality
 from tripscope.llm.quality_rules import judge_quality, learn_from_labels, learn_rules, with_statistics
@@ -126,6 +126,14 @@ def test_removed_bytes_are_those_of_strings_seen_earlier(spark, docs):
     assert all((bytes(r.kept), r.n_removed) == expected[r.doc_id] for r in found)
 
 
+def test_sets_just_below_the_threshold_are_not_linked():
+    common, own = np.arange(400_021, dtype=np.uint64), np.arange(10**6, 10**6 + 35_296, dtype=np.uint64)
+    sets = [np.concatenate([common, own]), np.concatenate([common, own + np.uint64(10**6)])]
+    assert 100 * 400_021 < 85 * (2 * len(sets[0]) - 400_021)
+    assert list(links_within(np.array([1, 2]), sets, 85)) == []
+    assert list(links_within(np.array([1, 2]), [s[:-10] for s in sets], 85)) == [(1, 2)]
+
+
 @pytest.mark.parametrize("crowded", [5000, 1])
 def test_a_repeated_row_keeps_the_first_occurrence_of_a_shared_passage(spark, monkeypatch, crowded):
     monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)

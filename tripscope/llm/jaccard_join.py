@@ -235,8 +235,8 @@ def _with_company(sets: DataFrame, percent: int, every: int) -> DataFrame:
 def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Spanning links of the similarity graph among these sets, from exact intersection sizes."""
     n = len(sets)
-    size = np.array([len(s) for s in sets], np.float32)
-    owner = np.repeat(np.arange(n), size.astype(int))
+    size = np.array([len(s) for s in sets], np.int64)
+    owner = np.repeat(np.arange(n), size)
     _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count > 1
     column = np.cumsum(shared) - 1
@@ -244,13 +244,13 @@ def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Ite
     owner, code = owner[keep], column[code[keep]]
     order = np.argsort(code, kind="stable")
     owner, code = owner[order], code[order]
-    common = np.zeros((n, n), np.float32)
+    common = np.zeros((n, n), np.int64)
     for start in range(0, int(shared.sum()), 4096):
         a, b = np.searchsorted(code, (start, start + 4096))
         rows, local = np.unique(owner[a:b], return_inverse=True)
         has = np.zeros((len(rows), 4096), np.float32)
         has[local, code[a:b] - start] = 1
-        common[np.ix_(rows, rows)] += has @ has.T
+        common[np.ix_(rows, rows)] += (has @ has.T).astype(np.int64)
     linked = (100 + percent) * common >= percent * (size[:, None] + size[None, :])
     open_ = np.ones(n, bool)
     for seed in range(n):

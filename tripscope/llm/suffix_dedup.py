@@ -3,8 +3,9 @@
 Only text around repeated anchors is sorted. In every window of ``length`` bytes the least
 hash of its short grams is the anchor, so equal windows have equal anchors at the same
 place and meet when runs of windows are shuffled by anchor. Runs that repeat as a whole
-need nothing more. Where an anchor has several different surroundings, these are cut from
-the texts and get a suffix array by the difference-cover method: suffixes at two of three
+need nothing more. Of different surroundings of one anchor, two can only share a window if they
+agree on the bytes next to the anchor, on one side over half of the window's rest. Those that do
+are cut from the texts and get a suffix array by the difference-cover method: suffixes at two of three
 positions are sorted by triples, recursing on the triples' names, the others are merged in,
 and neighbours in the array are compared over the window length.
 """
@@ -25,6 +26,16 @@ from tripscope.llm.staging import Staging
 GRAM = 32
 SORTED_BYTES = 1 << 20  # text sorted at once
 CROWDED = 5000  # surroundings of one anchor from which on its windows are dealt out one by one
+SIDE_BITS = 12  # of the hash of the bytes on either side of an anchor
+
+
+def pack_run(at: np.ndarray, count: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """First window, number of windows and both sides in one number, in the order of the first windows."""
+    return at << 32 | count << 2 * SIDE_BITS | left << SIDE_BITS | right
+
+
+def _first_and_count(run: np.ndarray | int) -> tuple:
+    return run >> 32, run >> 2 * SIDE_BITS & 255
 
 
 def _sliding_min(x: np.ndarray, size: int) -> np.ndarray:
@@ -37,10 +48,10 @@ def _sliding_min(x: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text, first window, number of windows, anchor's place in the first, anchor hash, content hash."""
+    """Runs of windows with one anchor: text, run (see ``pack_run``), anchor hash, content hash."""
     grams = length - GRAM + 1
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(4)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
+        return tuple(np.zeros(0, np.int64) for _ in range(2)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
     sums = prefix_sums(data)
     start = np.arange(len(data) - GRAM + 1)
     bits = np.uint64(max(20, int(len(data)).bit_length()))
@@ -56,22 +67,43 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     count = np.diff(np.append(first, len(window)))
     at, anchor, text = window[first], anchor[first], text[first]
     content = span_hashes(sums, at, at + count - 1 + length) ^ (anchor - at).astype(np.uint64)
-    return text, at - offsets[text], count, anchor - at, span_hashes(sums, anchor, anchor + GRAM), content
+    side = -(-(length - GRAM) // 2)  # a window that holds the anchor goes on for so many bytes before or after it
+    short = lambda start, end: (span_hashes(sums, start, end) >> np.uint64(64 - SIDE_BITS)).astype(np.int64)
+    left = short(np.maximum(anchor - side, offsets[text]), anchor)
+    right = short(anchor + GRAM, np.minimum(anchor + GRAM + side, offsets[text + 1]))
+    return text, pack_run(at - offsets[text], count, left, right), span_hashes(sums, anchor, anchor + GRAM), content
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc, twin = (batch.column(k).to_numpy(zero_copy_only=False) for k in ("doc", "twin"))
         for row, _, data, offsets in text_slices(batch.column("text"), 1 << 20):
-            text, at, count, _, anchor, content = anchored_runs(data, offsets, length)
+            text, run, anchor, content = anchored_runs(data, offsets, length)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (anchor.view(np.int64), content.view(np.int64), doc[row + text], twin[row + text], at << 8 | count)],
+                [pa.array(x) for x in (anchor.view(np.int64), content.view(np.int64), doc[row + text], twin[row + text], run)],
                 ["anchor", "content", "doc", "twin", "run"])
 
 
+def _may_share(anchor: np.ndarray, run: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which runs, of those first with their content, agree with another one of the same anchor on either side.
+
+    Runs of the first and the last anchor count as such, since more of them may lie in other batches.
+    """
+    near = first & ((anchor == anchor[0]) | (anchor == anchor[-1]))
+    rows = np.flatnonzero(first)
+    group = np.cumsum(np.concatenate([[0], anchor[rows][1:] != anchor[rows][:-1]]))
+    for side in (run[rows] >> SIDE_BITS, run[rows]):
+        _, key, count = np.unique(group << SIDE_BITS | side & (1 << SIDE_BITS) - 1, return_inverse=True, return_counts=True)
+        near[rows] |= count[key] > 1
+    return near
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by all columns: those whose anchor occurs again; ``first`` marks the earliest of each content."""
-    names = ["anchor", "content", "doc", "twin", "run"]
+    """From rows sorted by all columns: those whose anchor occurs again.
+
+    ``first`` marks the earliest of each content, and ``near`` those of them that may share a window with another content.
+    """
+    names = ["anchor", "doc", "twin", "run", "first", "near"]
     held = last = None  # the last row, whose successor is still to come
     for batch in batches:
         if not batch.num_rows:
@@ -88,14 +120,15 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice[0] = prior is not None and prior == tuple(x[0] for x in rows)
         keep = (before | np.append(same, False)) & ~twice
         keep[-1] = False
+        keep &= ~first | (near := _may_share(anchor, rows[4], first))
         if keep.any():
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (anchor, *rows[2:], first)], [names[0], *names[2:], "first"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (anchor, *rows[2:], first, near)], names)
         if len(anchor) > 1:
             last = tuple(x[-2] for x in rows)
         held = [x[-1] for x in rows]
     if held is not None and last is not None and last[0] == held[0] and last != tuple(held):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([x]) for x in (held[0], *held[2:], last[1] != held[1])], [names[0], *names[2:], "first"])
+        first = last[1] != held[1]
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (held[0], *held[2:], first, first)], names)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -175,7 +208,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         for text, doc, twin, wanted in zip(*(batch.column(k).to_pylist() for k in ("text", "doc", "twin", "wanted"))):
             data = (text or "").encode()
             for want in wanted:
-                at, count = want["run"] >> 8, want["run"] & 255
+                at, count = _first_and_count(want["run"])
                 if want["crowded"]:
                     out.extend((want["anchor"], crc32(data[k:k + length]) + 1, doc, twin, k, data[k:k + length]) for k in range(at, at + count))
                 else:
@@ -213,7 +246,7 @@ def _sort_surroundings(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
         yield spans()
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         kept, removed, merged = [], [], []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
@@ -225,8 +258,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     runs.append(list(span))
             edges = [0, *(x for run in runs for x in run), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])) if runs else data)
-            removed.append(len(data) - len(kept[-1]))
+            parts = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+            removed.append(len(data) - sum(map(len, parts)))
+            if whole_characters and runs:
+                parts = [part.decode(errors="ignore").encode() for part in parts]
+            kept.append(b"".join(parts))
             merged.append([x for run in runs for x in run])
         rest = [k for k, name in enumerate(batch.schema.names) if name not in ("text", "spans")]
         yield pa.RecordBatch.from_arrays(
@@ -234,12 +270,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [*(batch.schema.names[k] for k in rest), "kept", "n_removed", "runs"])
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(
+        spark: SparkSession, docs: DataFrame, length: int = 100, keep: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Cut out repeated strings; the first occurrence of each stays.
 
     Texts are taken as UTF-8 bytes (NULL: empty) in the order of doc_id; rows with a NULL
     doc_id come last. Returns, one row per input row, doc_id, the columns in keep, kept (the
-    remaining bytes; a cut can fall inside a character), n_removed and runs (start and end of each removed stretch). Strings are judged
+    remaining bytes), n_removed and runs (start and end of each removed stretch). A cut can fall
+    inside a character; with whole_characters, kept leaves out what remains of it. Strings are judged
     on the input, and overlapping ones count. Equal rows are one document, and so never
     remove each other; rows that share a doc_id but not the text are ordered by a hash of
     it. Other columns are ignored. length is 64 to 280.
@@ -257,12 +295,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep
         map_texts, lambda it: _runs(it, length), "anchor long, content long, doc long, twin long, run long")
     repeats = staging.write(
         runs.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "twin", "run")
-        .mapInArrow(_repeats, "anchor long, doc long, twin long, run long, first boolean"), "repeats")
-    whole = repeats.where("not first").select(
-        "doc", "twin", F.shiftright("run", 8).alias("start"),
-        (F.shiftright("run", 8) + F.col("run").bitwiseAND(255) - 1 + length).alias("end"))
+        .mapInArrow(_repeats, "anchor long, doc long, twin long, run long, first boolean, near boolean"), "repeats")
+    at, count = F.shiftright("run", 32), F.shiftright("run", 2 * SIDE_BITS).bitwiseAND(255)
+    whole = repeats.where("not first").select("doc", "twin", at.alias("start"), (at + count - 1 + length).alias("end"))
 
-    heads = repeats.where("first")
+    heads = repeats.where("near")
     several = heads.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > CROWDED).alias("crowded"))
     wanted = heads.join(several, "anchor").groupBy("doc", "twin").agg(F.collect_list(F.struct("anchor", "run", "crowded")).alias("wanted"))
     once = keyed.dropDuplicates(["doc", "twin"]) if repeated_ids else keyed  # a repeated row would pass for a repeat of itself
@@ -273,7 +310,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 100, keep
         .transform(map_texts, lambda it: _sort_surroundings(it, length), "doc long, twin long, start long, end long"))
     spans = whole.union(parts).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return keyed.join(spans, ["doc", "twin"], "left").select("doc_id", *keep, "text", "spans").transform(
-        map_texts, lambda it: _cut(it), StructType([*docs.select("doc_id", *keep).schema, *StructType.fromDDL("kept binary, n_removed long, runs array<bigint>")]))
+        map_texts, lambda it: _cut(it, whole_characters), StructType([*docs.select("doc_id", *keep).schema, *StructType.fromDDL("kept binary, n_removed long, runs array<bigint>")]))
 
 
 def repeats_report(spark: SparkSession, docs: DataFrame) -> DataFrame:

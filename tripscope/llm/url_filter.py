@@ -2,7 +2,7 @@
 
 Each rule is filed under one literal token that every URL it fits must contain: of its
 tokens, the one that the fewest URLs have. The tokens of a URL fetch its candidate rules,
-and only those run their regular expression.
+and only those run their regular expression. Rules without a token are candidates for every URL.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Everything that tokens are made of: ASCII digits and letters, and all characters beyond ASCII.
+_TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_ANY = ""  # stands for the token of rules that have none; every URL has it
 
 
 @dataclass(frozen=True)
@@ -29,8 +33,8 @@ class HostRule:
 
     @property
     def tokens(self) -> list[str]:
-        found = re.findall("[a-z0-9]+", self.text.lower())
-        return found if not self.text[-1:].isalnum() or "/" not in self.text else found[:-1]
+        found = re.findall(f"{_TOKEN}+", self.text.translate({ord(c): c.lower() for c in _UPPER}))
+        return found[:-1] if "/" in self.text and re.search(f"{_TOKEN}$", self.text) else found
 
 
 @dataclass(frozen=True)
@@ -74,13 +78,13 @@ def judge_urls(spark: SparkSession, pages: DataFrame, host_rules=HOST_RULES, pat
     if not rules:
         return pages.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
     table = spark.createDataFrame(
-        [(k, r.text, r.pattern, r.verdict, list(r.tokens)) for k, r in enumerate(rules)],
+        [(k, r.text, r.pattern, r.verdict, list(r.tokens) or [_ANY]) for k, r in enumerate(rules)],
         "id int, rule string, pattern string, verdict string, tokens array<string>")
     place = F.concat("host", "path")
     addresses = pages.groupBy("host", "path").agg(F.count("*").alias("times"))
     tokens = addresses.select(
         "host", "path", "times",
-        F.explode(F.array_distinct(F.split(F.translate(place, _UPPER, _UPPER.lower()), "[^a-z0-9]+"))).alias("token"))
+        F.explode(F.array_union(F.split(F.translate(place, _UPPER, _UPPER.lower()), _GAP), F.array(F.lit(_ANY)))).alias("token"))
     ruled = table.select("id", F.explode("tokens").alias("token"))
     times = (
         tokens.join(ruled.select("token").distinct(), "token").groupBy("token").agg(F.sum("times").alias("times")))

@@ -1,8 +1,8 @@
 """Sharded WARC archives: a deterministic writer and a reader.
 
-Records are range-sorted by page, so files follow the order of the pages and the same input
-gives the same records. Every task rolls over to a new file once the compressed size is
-reached. A file is written under a temporary name and moved when it is complete; it belongs
+Records are sorted by page within ranges of pages, whose borders depend on the pages alone, so
+the same input gives the same files. Each range begins a new file, as does a file that has
+reached its compressed size. A file is written under a temporary name and moved when it is complete; it belongs
 to the archive only once the manifest, a table of files, names it. Equal payloads are stored
 once: later records refer to the first one.
 """
@@ -12,18 +12,23 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import math
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 ROLL_BYTES = 256 << 20  # compressed size from which on a file is closed
+READ_TASKS = 10_000  # most tasks that read an archive
 LEAST_SHARED = 100  # bytes of payload from which on a repeat is stored as a reference
 RECORD_DATE = "1970-01-01T00:00:00Z"  # the pages carry no capture time
-_ID = "<urn:x-page:{}>"
+RANGES = 32  # least number of page ranges, so that small archives are written in parallel too
+RANGE_BORDERS = 20  # page_ids looked at per range to find its border
+_ID = "<urn:x-page:{}:{}>"
 MANIFEST = "file string, n_records long, n_bytes long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
@@ -34,12 +39,17 @@ def _open_filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
-def format_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record_id(page_id: int | None, digest: str, number: int | str = 0) -> str:
+    """Name of a record: its page and payload, and a number for further records that have both in common."""
+    return _ID.format("" if page_id is None else page_id, f"{digest[:32]}.{number}" if number else digest[:32])
+
+
+def format_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, number: int | str = 0) -> bytes:
     """One uncompressed record. A revisit keeps the response's headers, with the payload's length, and no payload."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", _ID.format("" if page_id is None else page_id)),
+        ("WARC-Record-ID", record_id(page_id, digest, number)),
         ("WARC-Date", RECORD_DATE),
         ("WARC-Target-URI", "".join(c for c in url or "" if c >= " ")),
         ("WARC-Payload-Digest", f"sha256:{digest}"),
@@ -47,7 +57,7 @@ def format_record(page_id: int | None, url: str | None, payload: bytes, digest:
     if refers_to is None:
         block += payload
     else:
-        fields += [("WARC-Refers-To", _ID.format(refers_to)), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
+        fields += [("WARC-Refers-To", record_id(refers_to, digest)), ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
     fields += [
         ("WARC-Block-Digest", f"sha256:{hashlib.sha256(block).hexdigest()}"),
         ("Content-Type", "application/http;msgtype=response"), ("Content-Length", str(len(block)))]
@@ -56,7 +66,7 @@ def format_record(page_id: int | None, url: str | None, payload: bytes, digest:
 
 
 class _RollingWriter:
-    """Files of one task, each record its own gzip member."""
+    """Files of one range of pages, each record its own gzip member."""
 
     def __init__(self, folder: str, part: int, roll_bytes: int):
         self.files, self.root = _open_filesystem(folder)
@@ -85,24 +95,47 @@ class _RollingWriter:
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, roll_bytes: int) -> Iterator[pa.RecordBatch]:
     """Rows sorted by page; those that say which payload refers to which page come before the page's own."""
-    writer = _RollingWriter(folder, TaskContext.get().partitionId(), roll_bytes)
+    writer = None
     done: list[tuple[str, int, int]] = []
-    page, known = None, {}
+    page, known, seen, nameless = None, {}, Counter(), 0
     for batch in batches:
-        for page_id, own, url, html, digest, refers_to in zip(*(column for column in map(_values, batch.columns))):
+        for part, page_id, own, url, html, digest, refers_to in zip(*map(_values, batch.columns)):
+            if writer is None:
+                writer = _RollingWriter(folder, part, roll_bytes)
             if page_id != page:
-                page, known = page_id, {}
+                page, known, seen = page_id, {}, Counter()
             if not own:
                 known[digest] = refers_to
                 continue
             payload = (html or "").encode()
             digest = hashlib.sha256(payload).hexdigest()
-            done.extend(writer.add(format_record(page_id, url, payload, digest, known.get(digest))))
-    if writer.out is not None:
+            if page_id is None:
+                nameless += 1
+                number = f"{part}-{nameless}"
+            else:
+                number = seen[digest]
+                seen[digest] += 1
+            done.extend(writer.add(format_record(page_id, url, payload, digest, known.get(digest), number)))
+    if writer is not None and writer.out is not None:
         done.append(writer.close())
     yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in done], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))], ["file", "n_records", "n_bytes"])
 
 
+def with_ranges(rows: DataFrame, pages: DataFrame, roll_bytes: int) -> tuple[int, DataFrame]:
+    """Number of page ranges, and the rows with theirs as ``part``; rows without a page_id are dealt by url.
+
+    The borders come from page_ids chosen by a hash, so they depend on nothing but the pages.
+    """
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    ranges = max(RANGES, size // (4 * roll_bytes))
+    by_hash = pages.where("page_id is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(ranges * RANGE_BORDERS)
+    borders = sorted({float(r[0]) for r in by_hash.collect()})[RANGE_BORDERS::RANGE_BORDERS]
+    splits = [-math.inf, *(borders or [0.0]), math.inf]
+    found = Bucketizer(splits=splits, inputCol="place", outputCol="range", handleInvalid="keep").transform(rows.withColumn("place", F.col("page_id").cast("double")))
+    part = F.when(F.col("page_id").isNull(), F.pmod(F.xxhash64("url"), F.lit(ranges))).otherwise(F.col("range")).cast("int")
+    return ranges, found.select(part.alias("part"), *rows.columns)
+
+
 def _values(column: pa.Array) -> Iterator:
     return (x.as_py() for x in column)
 
@@ -124,8 +157,10 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str, roll_bytes
         pages.select("page_id", F.lit(True), "url", "html", nothing, F.lit(None).cast("long")))
     files, root = _open_filesystem(folder)
     files.create_dir(root, recursive=True)
-    manifest = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", "own", "url").mapInArrow(
-        lambda it: _write(it, folder, roll_bytes), MANIFEST)
+    ranges, ranged = with_ranges(rows, pages, roll_bytes)
+    manifest = (
+        ranged.repartitionById(ranges, "part").sortWithinPartitions("page_id", "own", "url", "html")
+        .mapInArrow(lambda it: _write(it, folder, roll_bytes), MANIFEST))
     manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
@@ -149,7 +184,7 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], b
 
 
 def _page(identifier: str | None) -> int | None:
-    number = identifier[len("<urn:x-page:"):-1] if identifier else ""
+    number = identifier.split(":")[2] if identifier else ""
     return int(number) if number else None
 
 
@@ -186,7 +221,8 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
     NULL for revisits, whose payload is that of the record in refers_to.
     """
     manifest = read_manifest(spark, folder).select("file")
-    return manifest.repartition("file").mapInArrow(lambda it: _read(it, folder, with_payload), RECORDS)
+    tasks = min(max(manifest.count(), 1), READ_TASKS)  # a given number, as small rows would be put together in one task
+    return manifest.repartition(tasks, "file").mapInArrow(lambda it: _read(it, folder, with_payload), RECORDS)
 
 
 def archive_report(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
