@@ -2,9 +2,11 @@
 import gzip
 import hashlib
 import io
+import random
+from itertools import product
 from pathlib import Path
 
-from tripscope.llm.html_text import extract_main_text, main_text
+from tripscope.llm.html_text import WEIGHTS, block_costs, extract_main_text, learn_weights, main_text, minimum_cut, text_blocks
 from tripscope.llm.url_filter import HostRule, judge_urls
 from tripscope.llm.warc import parse_records, read_archive, read_manifest, write_archive
 
@@ -82,3 +84,36 @@ def test_rules_beyond_ascii_and_without_tokens(spark):
 def test_markup_that_looks_like_quotes_or_words():
     assert main_text("<article><p title=it's>One two three.</p><p>They don't stop.</p></article>") == "One two three.\nThey don't stop."
     assert main_text("<article><p>super<wbr>cali<img src=a>fragil <a title=\"x > y\" href='>'>istic</a></p></article>") == "supercalifragil istic"
+
+
+def test_minimum_cut_is_the_cheapest_labelling():
+    rng = random.Random(2)
+    for _ in range(200):
+        n = rng.randrange(1, 9)
+        costs = [rng.randrange(-20, 21) for _ in range(n)]
+        ties = {(a, b): rng.randrange(0, 12) for a in range(n) for b in range(a + 1, n) if rng.random() < 0.5}
+        price = lambda keep: sum(max(c, 0) if not k else max(-c, 0) for c, k in zip(costs, keep)) + sum(w for (a, b), w in ties.items() if keep[a] != keep[b])
+        assert price(minimum_cut(costs, ties)) == min(map(price, product([False, True], repeat=n)))
+
+
+def test_learned_costs_and_neighbours_decide_blocks_without_marks(spark):
+    """Made-up pages: half name their containers; the others use bare div elements around the same texts."""
+    rng = random.Random(3)
+    said = lambda n: " ".join(rng.choice(["stone", "river", "light", "walks,"]) for _ in range(n)) + "."
+    pages, want = [], {}
+    for k in range(80):
+        paragraphs = [said(30), said(25), "Yes, they said.", said(40), "No.", said(35)]
+        menu = "".join(f"<li>{rng.choice(['Home.', 'About us', 'Sign in'])}</li>" for _ in range(5))
+        outer, inner = ("nav", "article") if k % 2 else ("div", "div")
+        pages.append((k, "u", f"<html><body><{outer}><ul>{menu}</ul></{outer}><{inner}>{''.join(f'<p>{p}</p>' for p in paragraphs)}</{inner}></body></html>", "x"))
+        want[k] = "\n".join(paragraphs)
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
+    weights = learn_weights(table)
+    assert weights != WEIGHTS
+    found = extract_main_text(table.union(table.limit(1)))
+    assert {r.page_id: r.text for r in found.collect()} == want and found.count() == 81
+    # Without ties to their neighbours the short paragraphs would go.
+    costs = block_costs(text_blocks(pages[0][2]), weights)
+    assert min(costs[-6:]) < 0
+    assert extract_main_text(table.limit(0)).collect() == []
+    assert main_text("<p>" + "very long text. " * 100_000).count("very") == 100_000

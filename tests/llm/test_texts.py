@@ -13,7 +13,7 @@ from tripscope.llm.byte_pair import SPLIT_PATTERN, decode_ids, encode_texts, rea
 from tripscope.llm.decontaminate import find_contamination
 from tripscope.llm.jaccard_join import links_within, signatures, similar_groups
 from tripscope.llm.language_id import identify_languages, learn_languages
-from tripscope.llm.quality_classifier import fit_quality, learn_quality, score_quality
+from tripscope.llm.quality_classifier import estimate_prior, fit_quality, learn_quality, score_quality
 from tripscope.llm.quality_rules import judge_quality, learn_from_labels, learn_rules, with_statistics
 from tripscope.llm.suffix_dedup import remove_repeats, suffix_array
 
@@ -175,6 +175,14 @@ def test_rules_and_classifier_separate_symbols_from_prose(spark):
     assert fit_quality(np.zeros((0, 3)), np.zeros((0, 3)), 0.5).bias == pytest.approx(0, abs=1e-6)
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_share_of_good_texts_is_found_without_bad_labels(share):
+    rng = np.random.default_rng(1)
+    good = lambda n: rng.normal(0, 1, (n, 5))
+    mixed = np.concatenate([good(int(4000 * share)), rng.normal(2.5, 1, (4000 - int(4000 * share), 5))])
+    assert estimate_prior(good(3000), rng.permutation(mixed)) == pytest.approx(share, abs=0.08)
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     benchmark = spark.createDataFrame([], "item_id long, text string")

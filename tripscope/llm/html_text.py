@@ -2,7 +2,8 @@
 
 A page is a row of text blocks. Each block is tied to "content" or "boilerplate" as strongly
 as its words, links and containers suggest, and to blocks near it, in the text and in the
-element tree, by how close they are. The cheapest cut between the two labels keeps short
+element tree, by how close they are. What words and links suggest is learned from the blocks
+of the given pages whose containers leave no doubt. The cheapest cut between the two labels keeps short
 paragraphs with their article and stray sentences with their sidebar.
 """
 
@@ -13,6 +14,7 @@ from collections import deque
 from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -112,18 +114,63 @@ def _distance(a: _Element, b: _Element) -> int:
     return steps
 
 
-def block_costs(blocks: list[tuple[str, int, _Element]]) -> list[int]:
+def block_features(text: str, linked: int, tag: str) -> tuple[float, ...]:
+    """What the text of a block says about it, whatever its containers."""
+    words = text.count(" ") + 1
+    marks = sum(map(text.count, ".,;:!?"))
+    return (
+        1.0, min(words, 40) / 40, min(linked, len(text)) / max(len(text), 1), float(tag in ("h1", "h2", "h3")), min(marks / words, 1.0),
+        float(text[-1] in ".!?"))
+
+
+#: Weights of the features for pages that give none, in the unit of ``ties``: short blocks and links speak against content.
+WEIGHTS = (-12.0, 40.0, -60.0, 8.0, 0.0, 0.0)
+TRAINING_PAGES = 5000  # pages that weights are learned from
+LEAST_BLOCKS = 50  # marked blocks of either kind below which WEIGHTS are used
+SCALE = 30.0  # cost of a block that looks like content without any doubt
+MARKED = 150  # cost of what the containers say
+
+
+def block_costs(blocks: list[tuple[str, int, _Element]], weights: tuple[float, ...] = WEIGHTS) -> list[int]:
     """How strongly each block is tied to content (positive) or boilerplate (negative)."""
     out = []
     for text, linked, place in blocks:
-        words = text.count(" ") + 1
-        own = min(words, 40) - 12 - 60 * min(linked, len(text)) // max(len(text), 1)
-        if place.tag in ("h1", "h2", "h3"):
-            own += 8
-        out.append(own + 150 * place.lean if place.lean >= 0 else min(own, 0) - 150)
+        own = round(sum(w * x for w, x in zip(weights, block_features(text, linked, place.tag))))
+        out.append(own + MARKED * place.lean if place.lean >= 0 else min(own, 0) - MARKED)
     return out
 
 
+def _marked_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per kind of marked block: number, sums of features and of their products, as (kind, cell, total)."""
+    n = len(WEIGHTS)
+    total = np.zeros((2, n, n))
+    for batch in batches:
+        for html in batch.column("html"):
+            for text, linked, place in text_blocks(html.as_py() or ""):
+                if place.lean:
+                    x = np.array(block_features(text, linked, place.tag))
+                    total[int(place.lean > 0)] += np.outer(x, x)
+    kind, cell = np.divmod(np.arange(total.size), n * n)
+    yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(cell), pa.array(total.ravel())], ["kind", "cell", "total"])
+
+
+def learn_weights(pages: DataFrame, rows: int = TRAINING_PAGES) -> tuple[float, ...]:
+    """Least-squares weights that tell content from boilerplate on up to ``rows`` pages, first by a hash of their ids.
+
+    Only blocks inside containers such as article or nav count, both kinds equally.
+    """
+    n = len(WEIGHTS)
+    chosen = pages.select("page_id").where("page_id is not null").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(rows)
+    sums = map_texts(
+        pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html"), _marked_sums, "kind long, cell long, total double",
+    ).groupBy("kind", "cell").agg(F.sum("total").alias("total")).orderBy("kind", "cell").toPandas()["total"].to_numpy()
+    bad, good = sums.reshape(2, n, n) if len(sums) else np.zeros((2, n, n))
+    if min(bad[0, 0], good[0, 0]) < LEAST_BLOCKS:  # the first feature is always 1
+        return WEIGHTS
+    bad, good = bad / bad[0, 0], good / good[0, 0]
+    return tuple((SCALE * np.linalg.solve(bad + good + 1e-3 * np.eye(n), good[0] - bad[0])).tolist())
+
+
 def minimum_cut(costs: list[int], ties: dict[tuple[int, int], int]) -> list[bool]:
     """Blocks on the content side of a minimum cut. ties: cost of giving two blocks different labels.
 
@@ -164,9 +211,9 @@ def minimum_cut(costs: list[int], ties: dict[tuple[int, int], int]) -> list[bool
             return [x is not None for x in before]
 
 
-def main_text(html: str | None) -> str:
+def main_text(html: str | None, weights: tuple[float, ...] = WEIGHTS) -> str:
     blocks = text_blocks(html or "")
-    costs = block_costs(blocks)
+    costs = block_costs(blocks, weights)
     ties: dict[tuple[int, int], int] = {}
     last: dict[int, int] = {}
     for k, (_, _, place) in enumerate(blocks):
@@ -177,9 +224,9 @@ def main_text(html: str | None) -> str:
     return "\n".join(text for (text, _, _), keep in zip(blocks, minimum_cut(costs, ties)) if keep)
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(batches: Iterator[pa.RecordBatch], weights: tuple[float, ...]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(html.as_py()) for html in batch.column("html")]
+        texts = [main_text(html.as_py(), weights) for html in batch.column("html")]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
             ["page_id", "url", "text", "n_chars"])
@@ -192,4 +239,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     empty text. Other columns are ignored.
     """
     pages = pages.select("page_id", F.col("url").cast("string"), "html")
-    return map_texts(pages, _extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long")
+    weights = learn_weights(pages)
+    return map_texts(pages, lambda it: _extract(it, weights), f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long")

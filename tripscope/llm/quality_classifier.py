@@ -1,6 +1,7 @@
 """Quality classifier learned from trusted good texts and unlabelled web text.
 
-The unlabelled texts are a mixture of good and bad ones. With the share of good texts known,
+The unlabelled texts are a mixture of good and bad ones. The share of good ones follows from
+where good texts are most typical: there the mixture has hardly any bad ones. With that share,
 the risk on bad texts can be estimated as that on unlabelled texts minus the good ones'
 part. That estimate is held at zero or above while it is minimised, as it would otherwise
 be driven below zero by overfitting. The model is logistic, over how characters of different
@@ -9,7 +10,7 @@ kinds follow each other and how words repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,42 +75,77 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit_quality(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500) -> QualityModel:
-    """Minimise the non-negative risk by Adam on full batches; prior is the share of good texts."""
-    both = np.concatenate([good, unlabelled])
-    if not len(good) or not len(unlabelled):
-        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), float(np.log((prior + 1e-6) / (1 - prior + 1e-6))))
-    mean, scale = both.mean(axis=0), both.std(axis=0) + 0.01
-    good, unlabelled = (np.clip((x - mean) / scale, -8, 8).astype(np.float32) for x in (good, unlabelled))
-    w, m, v = (np.zeros(N_FEATURES + 1) for _ in range(3))
-    w[-1] = np.log(prior / max(1 - prior, 1e-3))
-    p = lambda x: 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
-    slope = lambda x, d: np.append(x.T @ d, d.sum()) / len(x)
+def _sigmoid(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
+
+
+def _slope(x: np.ndarray, d: np.ndarray) -> np.ndarray:
+    return np.append(x.T @ d, d.sum()) / len(x)
+
+
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], w: np.ndarray, steps: int) -> np.ndarray:
+    """Adam on full batches, with a weak pull of the weights to 0."""
+    m, v = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        on_good, on_rest = p(good), p(unlabelled)
-        bad_risk = -np.log(1 - on_rest + 1e-9).mean() + prior * np.log(1 - on_good + 1e-9).mean()
-        bad_slope = slope(unlabelled, on_rest) - prior * slope(good, on_good)
-        if bad_risk >= 0:
-            g = prior * slope(good, on_good - 1) + bad_slope
-        else:  # undo the overfit
-            g = -bad_slope
+        g = gradient(w)
         g[:-1] += 1e-3 * w[:-1]
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w = w - 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    return w
+
+
+def _standardised(good: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, ...]:
+    both = np.concatenate([good, unlabelled])
+    mean, scale = both.mean(axis=0), both.std(axis=0) + 0.01
+    return mean, scale, *(np.clip((x - mean) / scale, -8, 8).astype(np.float32) for x in (good, unlabelled))
+
+
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, steps: int = 300) -> float:
+    """Share of good texts among the unlabelled ones, from these two samples alone.
+
+    A classifier learns to tell good from unlabelled texts on a random half of them. Above any of its
+    scores, the share of unlabelled texts over that of good ones is at least the prior, and equal
+    to it where no bad text scores as high. The other texts give the ratio where it is least,
+    allowing for chance.
+    """
+    if min(len(good), len(unlabelled)) < 4:
+        return 0.5
+    _, _, good, unlabelled = _standardised(good, unlabelled)
+    good, unlabelled = map(np.random.default_rng(0).permutation, (good, unlabelled))
+    a, b = good[::2], unlabelled[::2]
+    w = _descend(lambda w: _slope(a, _sigmoid(a, w) - 1) + _slope(b, _sigmoid(b, w)), np.zeros(good.shape[1] + 1), steps)
+    on_good, on_rest = (np.sort(_sigmoid(x[1::2], w)) for x in (good, unlabelled))
+    above = lambda scores: 1 - np.searchsorted(scores, on_good, "left") / len(scores)
+    share, of_rest = above(on_good), above(on_rest)
+    chance = sum(0.5 / np.sqrt(len(x)) for x in (on_good, on_rest))  # most that a share's standard error can be
+    best = np.argmin((of_rest + chance) / share)
+    return float(np.clip(of_rest[best] / share[best], 0.01, 0.99))
+
+
+def fit_quality(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500) -> QualityModel:
+    """Minimise the non-negative risk; prior is the share of good texts."""
+    if not len(good) or not len(unlabelled):
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), float(np.log((prior + 1e-6) / (1 - prior + 1e-6))))
+    mean, scale, good, unlabelled = _standardised(good, unlabelled)
+
+    def gradient(w: np.ndarray) -> np.ndarray:
+        on_good, on_rest = _sigmoid(good, w), _sigmoid(unlabelled, w)
+        bad_risk = -np.log(1 - on_rest + 1e-9).mean() + prior * np.log(1 - on_good + 1e-9).mean()
+        bad_slope = _slope(unlabelled, on_rest) - prior * _slope(good, on_good)
+        return prior * _slope(good, on_good - 1) + bad_slope if bad_risk >= 0 else -bad_slope  # else undo the overfit
+
+    start = np.append(np.zeros(N_FEATURES), np.log(prior / max(1 - prior, 1e-3)))
+    w = _descend(gradient, start, steps)
     return QualityModel(mean, scale, w[:-1], float(w[-1]))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit on up to ``rows`` good texts and as many unlabelled ones, first by a hash of their ids.
 
-    labels: doc_id and quality, of which only the good ones (1) are looked up as texts; the
-    share of 1 among all labels estimates the class prior.
+    labels: doc_id and quality, of which only the good ones (1) are used.
     """
-    known = labels.where("quality is not null and doc_id is not null")
-    prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    prior = 0.5 if prior is None else min(max(prior, 0.01), 0.99)
     first = lambda df: df.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    chosen = first(known.where("quality = 1")).withColumn("good", F.lit(True)).union(
+    chosen = first(labels.where("quality = 1 and doc_id is not null")).withColumn("good", F.lit(True)).union(
         first(docs.where("doc_id is not null")).withColumn("good", F.lit(False)))
     marks = chosen.groupBy("doc_id").agg(F.max("good").alias("good"), F.min("good").alias("only_good"))
     found = (
@@ -118,7 +154,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         .join(F.broadcast(marks), "doc_id").orderBy("doc_id").limit(4 * rows).toPandas())
     features = np.frombuffer(b"".join(found["features"]), np.float32).reshape(-1, N_FEATURES)
     good, only = found["good"].to_numpy(bool), found["only_good"].to_numpy(bool)
-    return fit_quality(features[good], features[~only], prior)
+    return fit_quality(features[good], features[~only], estimate_prior(features[good], features[~only]))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
