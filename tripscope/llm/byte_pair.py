@@ -54,6 +54,8 @@ class MergeTable:
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
+        if not len(self.keys):  # a table of single bytes
+            return np.full(len(key), NONE, np.int32)
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.values[at], NONE)
 
