@@ -40,6 +40,10 @@ class SegmentationConfig:
     snapshot_dates: tuple[dt.date, ...] = (
         dt.date(2023, 4, 1), dt.date(2023, 5, 1), dt.date(2023, 6, 1), dt.date(2023, 7, 1), dt.date(2023, 8, 1), dt.date(2024, 2, 1),
     )
+    # The booking forecast learns from the first month and forecasts the second; the last date ends it.
+    forecast_dates: tuple[dt.date, dt.date, dt.date] = (dt.date(2023, 6, 1), dt.date(2023, 7, 1), dt.date(2023, 8, 1))
+    forecast_penalty: float = 0.005
+    recommended: int = 5  # destinations recommended to each customer
 
 
 DEFAULT = SegmentationConfig()

@@ -9,7 +9,7 @@ projection and nearest-centroid assignment are native array expressions.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.ml.feature import PCA
@@ -68,6 +68,11 @@ def fit_scaler(segments: DataFrame, features: list[str] = NUMERIC_FEATURES) -> S
     return Scaler(list(features), fill, mean, std)
 
 
+def impute(segments: DataFrame, scaler: Scaler) -> DataFrame:
+    """user_id and the features as doubles, NULLs filled as for standardising. A feature without any value is 0."""
+    return segments.select("user_id", *[F.coalesce(_filled(i, c, scaler.fill), F.lit(0.0)).alias(c) for i, c in enumerate(scaler.features)])
+
+
 def standardise(segments: DataFrame, scaler: Scaler) -> DataFrame:
     """user_id and ``features``: the array of standardised feature values."""
     zs = []
@@ -202,6 +207,18 @@ def kmeans_partition(scores: DataFrame, k: int, seed: int = 42) -> Partition:
     return found
 
 
+def partition_or_vectors(scores: DataFrame, k: int, seed: int = 42) -> Partition:
+    """k clusters; with k or fewer distinct score vectors, each of them is a cluster of its own."""
+    vectors = [r[0] for r in scores.select("components").distinct().orderBy("components").limit(k + 1).collect()]
+    if len(vectors) > k:
+        return kmeans_partition(scores, k, seed)
+    if len(vectors) < 2:
+        return replace(one_cluster(scores), centroids=vectors)
+    fit = kmeans.Fit(np.array(vectors))
+    kmeans.fit_all(scores, [fit])
+    return _partition(scores, fit, 0.0)
+
+
 def one_cluster(scores: DataFrame) -> Partition:
     """All customers in cluster 0, where there are too few to tell groups apart."""
     label = F.lit(0)
@@ -292,18 +309,19 @@ class SegmentationModel:
     centroids: list[list[float]]
     k: int
     seed: int
+    numbers: list[int] | None = None  # segment number of each centroid, where that isn't its place
 
     def to_text(self) -> str:
         return json.dumps(
             {"scaler": self.scaler.to_json(), "loadings": self.loadings, "centroids": self.centroids,
-             "k": self.k, "seed": self.seed}
+             "k": self.k, "seed": self.seed, "numbers": self.numbers}
         )
 
     @staticmethod
     def from_text(text: str) -> "SegmentationModel":
         d = json.loads(text)
         s = d["scaler"]
-        return SegmentationModel(Scaler(s["features"], s["fill"], s["mean"], s["std"]), d["loadings"], d["centroids"], d["k"], d["seed"])
+        return SegmentationModel(Scaler(s["features"], s["fill"], s["mean"], s["std"]), d["loadings"], d["centroids"], d["k"], d["seed"], d.get("numbers"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(self.to_text(),)], "model string").coalesce(1).write.mode("overwrite").text(path)
@@ -316,4 +334,6 @@ class SegmentationModel:
         """user_id, nearest saved cluster (smaller number on ties) and Euclidean distance."""
         scores = project(standardise(segments, self.scaler), self.loadings)
         idx, best = nearest(F.col("components"), self.centroids)
+        if self.numbers is not None:
+            idx = F.element_at(F.array(*map(F.lit, self.numbers)), idx + 1)
         return scores.select("user_id", idx.alias("cluster"), F.sqrt(best).alias("distance"))

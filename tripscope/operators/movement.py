@@ -11,13 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripscope.operators.segments import LABEL_COLUMNS
-
-
-def _by_label(customers: DataFrame) -> DataFrame:
-    """One row per customer and rule: segmentation and label, beside the other columns."""
-    others = [c for c in customers.columns if c not in LABEL_COLUMNS]
-    return customers.unpivot(others, LABEL_COLUMNS, "segmentation", "label")
+from tripscope.operators.bookings import booking_sessions
+from tripscope.operators.segments import LABEL_COLUMNS, by_label
 
 
 def segment_migration(labels: DataFrame, dates: tuple[dt.date, ...]) -> DataFrame:
@@ -29,7 +24,7 @@ def segment_migration(labels: DataFrame, dates: tuple[dt.date, ...]) -> DataFram
     before = Window.partitionBy("user_id", "segmentation").orderBy("as_of")
     steps = F.create_map(*[F.lit(d) for pair in zip(dates[1:], dates[:-1]) for d in pair])
     return (
-        _by_label(labels)
+        by_label(labels)
         .withColumn("from_label", F.lag("label").over(before))
         .where(F.col("as_of") > F.lit(dates[0]))
         .groupBy(steps[F.col("as_of")].alias("from_as_of"), F.col("as_of").alias("to_as_of"), "segmentation", "from_label", F.col("label").alias("to_label"))
@@ -43,14 +38,7 @@ def discount_response(clean: DataFrame, counted: DataFrame, customers: DataFrame
     A trip is booked in its earliest session of the whole log, unless that one cancels.
     Visits are the counted sessions without a trip and those that book one.
     """
-    cancels = F.coalesce(F.col("cancellation"), F.lit(False))
-    trips = (
-        clean.where(F.col("trip_id").isNotNull())
-        .groupBy("trip_id")
-        .agg(F.min(F.struct("session_start", "session_id", cancels.alias("cancels"))).alias("first"), F.max(cancels).alias("cancelled"))
-        .where(~F.col("first.cancels"))
-        .select("trip_id", F.col("first.session_id").alias("session_id"), "cancelled")
-    )
+    trips = booking_sessions(clean).select("trip_id", "session_id", "cancelled")
     flight, hotel = (F.coalesce(F.col(c), F.lit(False)) for c in ("flight_discount", "hotel_discount"))
     offer = F.when(flight & hotel, "both").when(flight, "flight").when(hotel, "hotel").otherwise("none")
     visits = counted.withColumn("offer", offer)
@@ -61,7 +49,7 @@ def discount_response(clean: DataFrame, counted: DataFrame, customers: DataFrame
     per_customer = browsing.union(booking).groupBy("user_id", "offer").agg(
         F.count(F.lit(1)).alias("visits"), F.sum("booked").alias("bookings"), F.sum("kept").alias("kept_bookings")
     )
-    sums = _by_label(per_customer.join(customers.select("user_id", *LABEL_COLUMNS), "user_id")).groupBy("segmentation", "label", "offer").agg(
+    sums = by_label(per_customer.join(customers.select("user_id", *LABEL_COLUMNS), "user_id")).groupBy("segmentation", "label", "offer").agg(
         *[F.sum(c).alias(c) for c in ("visits", "bookings", "kept_bookings")]
     )
     return sums.withColumns(
@@ -69,18 +57,20 @@ def discount_response(clean: DataFrame, counted: DataFrame, customers: DataFrame
     )
 
 
+def travelled(trip_rows: DataFrame) -> DataFrame:
+    """user_id, trip_id and destination of every kept trip, once. The flight's destination counts, else the hotel's city."""
+    kept = trip_rows.where(F.col("live") & F.col("trip_id").isNotNull())
+    return kept.select("user_id", "trip_id", F.coalesce("destination", "hotel_city").alias("destination")).where("destination is not null").distinct()
+
+
 def segment_destinations(trip_rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Kept trips and customers per label and destination, with the destination's share of
     the label's trips and how that compares with its share of all customers' trips (lift).
 
-    The flight's destination counts, else the hotel's city. A trip counts once, however many
-    rows its sessions form.
+    A trip counts once, however many rows its sessions form.
     """
-    kept = trip_rows.where(F.col("live") & F.col("trip_id").isNotNull()).select(
-        "user_id", "trip_id", F.coalesce("destination", "hotel_city").alias("destination")
-    )
-    per_customer = kept.where(F.col("destination").isNotNull()).distinct().groupBy("user_id", "destination").agg(F.count(F.lit(1)).alias("trips"))
-    counts = _by_label(per_customer.join(customers.select("user_id", *LABEL_COLUMNS), "user_id")).groupBy("segmentation", "label", "destination").agg(
+    per_customer = travelled(trip_rows).groupBy("user_id", "destination").agg(F.count(F.lit(1)).alias("trips"))
+    counts = by_label(per_customer.join(customers.select("user_id", *LABEL_COLUMNS), "user_id")).groupBy("segmentation", "label", "destination").agg(
         F.sum("trips").alias("trips"), F.count(F.lit(1)).alias("users")
     )
 

@@ -25,6 +25,12 @@ SCORE_COLUMNS = [
 SEGMENT_COLUMNS = FEATURE_COLUMNS + LABEL_COLUMNS + SCORE_COLUMNS
 
 
+def by_label(customers: DataFrame) -> DataFrame:
+    """One row per customer and rule: segmentation and label, beside the other columns."""
+    others = [c for c in customers.columns if c not in LABEL_COLUMNS]
+    return customers.unpivot(others, LABEL_COLUMNS, "segmentation", "label")
+
+
 def booker_label(sessions: Column, trips: Column, bounds=DEFAULT.booker_bounds) -> Column:
     """Label by sessions per kept trip, compared exactly as sessions <= bound * trips.
 

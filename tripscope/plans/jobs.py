@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType, _parse_datatype
 from tripscope.config import DEFAULT
 from tripscope.operators import customers, reservations, segments, sessions, trips
 from tripscope.operators.features import FAMILIES
+from tripscope.operators.profiles import NUMERIC_FEATURES
 from tripscope.plans.segmentation import Segmentation
 from tripscope.session import output_path, scratch_path, tune_session
 from tripscope.sources import export
@@ -300,7 +301,7 @@ def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
     return sessions.monthly_engagement(seg.counted_sessions, seg.active_users)
 
 
-def _write_snapshots(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+def _write_snapshots(spark: SparkSession, root: str, columns: list[str], dates: tuple[dt.date, ...] = DEFAULT.snapshot_dates) -> DataFrame:
     """The given columns of the segmentation table as it stood on each snapshot date, with the date as as_of.
 
     The log is de-duplicated once; that copy holds only the columns the segmentation reads and is
@@ -318,7 +319,7 @@ def _write_snapshots(spark: SparkSession, root: str, columns: list[str]) -> Data
             return table.schema
 
         with ThreadPoolExecutor(max_workers=3) as pool:  # planning one snapshot overlaps with running another
-            schema = list(pool.map(write, seg.cfg.snapshot_dates))[0]
+            schema = list(pool.map(write, dates))[0]
     return spark.read.schema(StructType([*schema, StructField("as_of", DateType())])).parquet(path)
 
 
@@ -334,7 +335,7 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     when the saved segmentation model needs refitting."""
     from tripscope.operators import explore
 
-    return explore.feature_drift(_write_snapshots(spark, root, explore.NUMERIC_FEATURES), DEFAULT.snapshot_dates)
+    return explore.feature_drift(_write_snapshots(spark, root, NUMERIC_FEATURES), DEFAULT.snapshot_dates)
 
 
 def discount_response(spark: SparkSession, root: str) -> DataFrame:
@@ -353,6 +354,53 @@ def segment_destinations(spark: SparkSession, root: str) -> DataFrame:
     return movement.segment_destinations(seg.trip_rows, seg.customer_segments)
 
 
+def destination_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five destinations for each active customer that they haven't travelled to, for personal offers."""
+    from tripscope.operators import movement, recommendations
+
+    seg = _seg(spark, root)
+    visited = movement.travelled(seg.trip_rows).where("destination != ''")
+    return recommendations.destination_recommendations(visited.join(seg.active_users, "user_id", "left_semi"), DEFAULT.recommended)
+
+
+def booking_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """The browsing that led up to each booking, with its effort and the discounts offered."""
+    from tripscope.operators import bookings
+
+    seg = _seg(spark, root)
+    return bookings.booking_journeys(seg.clean_sessions, seg.tables.session_exclusions)
+
+
+def rebooking_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How soon the customers of each rule label book again, to time follow-up offers."""
+    from tripscope.operators import bookings
+
+    seg = _seg(spark, root)
+    return bookings.rebooking_curve(seg.clean_sessions, seg.customer_segments.select("user_id", *segments.LABEL_COLUMNS))
+
+
+def booking_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each active customer was to book in the month after the forecast date, and whether they did.
+
+    The odds are learned from the customers a month earlier and their bookings in that month.
+    """
+    from tripscope.operators import bookings, clustering, forecast
+
+    learn, apply, end = DEFAULT.forecast_dates
+    snapshots = _write_snapshots(spark, root, NUMERIC_FEATURES, (learn, apply))
+    day = F.to_date("session_start")
+    booked = bookings.booking_sessions(_seg(spark, root).clean_sessions).where((day >= F.lit(learn)) & (day < F.lit(end)))
+    bookers = booked.select("user_id", F.when(day < F.lit(apply), F.lit(learn)).otherwise(F.lit(apply)).alias("as_of")).distinct().withColumn("booked", F.lit(True))
+    scaler = clustering.fit_scaler(snapshots.where(F.col("as_of") == F.lit(learn)), NUMERIC_FEATURES)
+
+    def known(date: dt.date) -> DataFrame:
+        rows = clustering.standardise(snapshots.where(F.col("as_of") == F.lit(date)), scaler)
+        return rows.join(bookers.where(F.col("as_of") == F.lit(date)), "user_id", "left").select("user_id", "features", F.coalesce("booked", F.lit(False)).alias("booked"))
+
+    odds = forecast.fit_booking_odds(known(learn).checkpoint(eager=True), DEFAULT.forecast_penalty)
+    return known(apply).select("user_id", odds.probability(F.col("features")).alias("probability"), "booked")
+
+
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     from tripscope.operators import profiles
 
@@ -469,6 +517,31 @@ def cluster_rule_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return profiles.cluster_rule_crosstab(wf.segments, wf.clusters())
 
 
+def cluster_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The data-driven segments as at most 16 readable rules on the customer features, to explain and apply them without the model."""
+    from tripscope.operators import clustering, rules
+
+    wf = _workflow(spark, root)
+    customers = clustering.impute(wf.segments, wf.scaler).join(wf.clusters(), "user_id").checkpoint(eager=True)
+    return rules.cluster_rules(customers, wf.features, wf.best_k, wf.cfg.seed)
+
+
+def segmentation_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The data-driven segments refitted at each snapshot date. A segment keeps its number from date to date.
+
+    Each date's segments and fitted model stay in the output folder.
+    """
+    from tripscope.plans import refresh
+
+    k = _workflow(spark, root).best_k
+    snapshots = _write_snapshots(spark, root, NUMERIC_FEATURES)
+    folder = output_path(spark, "segmentation_refresh")
+    dates = DEFAULT.snapshot_dates
+    for before, date in zip((None, *dates), dates):
+        refresh.refresh_segments(spark, snapshots.where(F.col("as_of") == F.lit(date)), date, before, k, folder)
+    return refresh.read_segments(spark, folder)
+
+
 def cluster_stability(spark: SparkSession, root: str) -> DataFrame:
     """How far the data-driven segments depend on the k-means seed: one row per further
     seed with its cost and adjusted Rand index against the published assignment."""
