@@ -30,7 +30,8 @@ class BookingOdds:
 def fit_booking_odds(examples: DataFrame, penalty: float) -> BookingOdds:
     """Logistic regression on ``features`` (array) and ``booked``: least mean log loss plus ``penalty`` times the squared weights.
 
-    If all customers book, or none, the odds are infinite either way.
+    If all customers book, or none, the odds are infinite either way. The search goes on until
+    rounding stops it, which the optimiser may log as a failed line search.
     """
     n, booked = examples.agg(F.count(F.lit(1)), F.count_if("booked")).first()
     if booked in (0, n):
