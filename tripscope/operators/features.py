@@ -38,6 +38,8 @@ DIVERSITY = {
     "num_of_diff_routes": "route",
 }
 
+SKETCH_LOG_SIZE = 14  # logarithm of the most buckets of an approximate count's sketch
+
 FEATURE_COLUMNS = PROFILE_COLUMNS + [
     "avg_days_from_res_to_trip",
     "total_number_of_sessions",
@@ -181,13 +183,20 @@ def _aggregates() -> list[Column]:
     ]
 
 
-def _distinct_aggregates(approximate: bool, rsd: float) -> list[Column]:
+def _sketched_count(value: Column) -> Column:
+    """Distinct values by a HyperLogLog sketch with a standard error below 1%.
+
+    The sketch grows with the values it has met, so a customer with a short history costs a
+    few bytes. It takes hashes because it would ignore an empty text.
+    """
+    hashed = F.when(value.isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(SKETCH_LOG_SIZE)))
+
+
+def _distinct_aggregates(approximate: bool) -> list[Column]:
     """Exact or sketched distinct counts over live rows, inside the same aggregation."""
-    out = []
-    for name, src in DIVERSITY.items():
-        value = _live(src)
-        out.append((F.approx_count_distinct(value, rsd) if approximate else F.count_distinct(value)).alias(name))
-    return out
+    count = _sketched_count if approximate else F.count_distinct
+    return [count(_live(src)).alias(name) for name, src in DIVERSITY.items()]
 
 
 def _zero(c: Column, dtype: str = "double") -> Column:
@@ -246,7 +255,7 @@ def customer_features(
     ``profiles`` from ``customer_profile``. Customers with fewer than ``min_sessions``
     counted sessions are dropped after the rollup.
     """
-    agg = measured.groupBy("user_id").agg(*_aggregates(), *_distinct_aggregates(approximate_distinct, 0.01))
+    agg = measured.groupBy("user_id").agg(*_aggregates(), *_distinct_aggregates(approximate_distinct))
     agg = agg.where(F.col("total_number_of_sessions") >= min_sessions)
     out = _finish(agg).join(profiles.select(*PROFILE_COLUMNS), "user_id", "inner")
     out = out.withColumns({name: _zero(F.col(name), "long") for name in DIVERSITY})

@@ -93,7 +93,7 @@ distance_flown = _family("distance_flown")
 
 
 def travel_diversity_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct counts from HyperLogLog++ sketches, for very large histories."""
+    """Distinct counts from HyperLogLog sketches, for very large histories."""
     return _seg(spark, root).features(approximate_distinct=True).select("user_id", *FAMILIES["travel_diversity"])
 
 
