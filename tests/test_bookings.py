@@ -1,11 +1,12 @@
 """Journeys to a booking, rebooking curves and recommendations on hand-made visits, worked out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tripscope.operators import bookings
+from tripscope.operators import bookings, recommendations
 from tripscope.operators.recommendations import destination_recommendations
 from tripscope.operators.segments import LABEL_COLUMNS
 from tripscope.sources.schemas import SESSIONS
@@ -62,3 +63,20 @@ def test_equal_scores_are_in_order_of_the_destination(spark):
     visits = [(1, "Rome"), *[(2, d) for d in ("Rome", "f", "e", "d", "c", "b", "a")]]
     found = destination_recommendations(spark.createDataFrame(visits, "user_id long, destination string"))
     assert [r.destination for r in found.orderBy("rank").collect()] == ["a", "b", "c", "d", "e"]
+
+
+def test_scores_are_ranked_where_they_are_added_up(spark):
+    visits = [(user, f"d{(user * k) % 11}") for user in range(1, 30) for k in (1, 2, 5)]
+    found = destination_recommendations(spark.createDataFrame(visits, "user_id long, destination string"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(set#\d+L, destination#", plan)
+
+
+def test_recommendations_without_broadcast(spark, monkeypatch):
+    visits = [(user, f"d{(user * k) % 11}") for user in range(1, 30) for k in (1, 2, 5)]
+    visited = spark.createDataFrame(visits, "user_id long, destination string")
+    rows = [sorted((r.user_id, r["rank"], r.destination) for r in destination_recommendations(visited).collect())]
+    monkeypatch.setattr(recommendations, "BROADCAST_PAIRS", 0)
+    monkeypatch.setattr(recommendations, "SCORES_PER_TASK", 20)
+    rows.append(sorted((r.user_id, r["rank"], r.destination) for r in destination_recommendations(visited).collect()))
+    assert rows[0] and rows[0] == rows[1]
