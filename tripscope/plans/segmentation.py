@@ -30,7 +30,7 @@ from tripscope.session import tune_session
 from tripscope.sources.export import read_table as read_written
 from tripscope.sources.export import write_table
 from tripscope.sources.schemas import SESSIONS
-from tripscope.sources.tables import TravelTables, load_tables
+from tripscope.sources.tables import TravelTables, load_tables, table_path
 
 
 class Segmentation:
@@ -57,7 +57,7 @@ class Segmentation:
     def from_path(
         cls, spark: SparkSession, root: str, cfg: SegmentationConfig = DEFAULT, clean_path: str | None = None
     ) -> "Segmentation":
-        tune_session(spark)
+        tune_session(spark, table_path(root, "sessions"))
         return cls(load_tables(spark, root), cfg, clean_path=clean_path)
 
     def snapshot(self, as_of: dt.date) -> "Segmentation":

@@ -4,24 +4,37 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from math import ceil
 
 from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and partition counts from runtime sizes: it turns a
 # join into a broadcast only when the measured side is small, splits skewed partitions
-# (a customer or trip holding a large share of the rows), and coalesces tiny partitions.
+# (a customer or trip holding a large share of the rows), and coalesces tiny partitions,
+# up to a size that leaves room for the feature rollup, which holds many times what it reads.
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+LOG_BYTES_PER_PARTITION = 8 << 20
 
 
-def tune_session(spark: SparkSession) -> SparkSession:
-    """Apply the adaptive settings to the session (runtime SQL settings only)."""
+def tune_session(spark: SparkSession, log: str | None = None) -> SparkSession:
+    """Apply the adaptive settings to the session (runtime SQL settings only).
+
+    ``log`` is the path of the visit log. The number of shuffle partitions is raised with its
+    size, so that a task's share of the log, and the memory for it, stays the same.
+    """
     for key, value in ADAPTIVE_SETTINGS.items():
         spark.conf.set(key, value)
+    if log is not None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
+        size = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(size / LOG_BYTES_PER_PARTITION))
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     return spark
 
 
