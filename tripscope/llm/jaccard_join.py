@@ -194,37 +194,35 @@ def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 pa.array(np.concatenate([node[other], lead[other][once]]))], ["entry", "node"])
 
 
-def _candidate_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _candidate_texts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Texts whose set is the wanted node. They take less room than their n-grams, which later steps derive again."""
     for batch in small_batches(batches):
         wanted = batch.column("node").to_pylist()
-        nodes, sets = [], []
-        for row, found in shingle_sets(batch.column("text"), size):
-            if _set_hash(found) == wanted[row]:
-                nodes.append(wanted[row])
-                sets.append(found.tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array([len(s) // 8 for s in sets], pa.int64()), pa.array(sets, pa.binary())], ["node", "n", "shingles"])
+        found = [(row, len(found)) for row, found in shingle_sets(batch.column("text"), size) if _set_hash(found) == wanted[row]]
+        rows, n = (pa.array([x[k] for x in found], pa.int64()) for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([batch.column("node").take(rows), n, batch.column("text").take(rows)], ["node", "n", "text"])
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], every: int) -> Iterator[pa.RecordBatch]:
+def _tokens(batches: Iterator[pa.RecordBatch], size: int, every: int) -> Iterator[pa.RecordBatch]:
     """The n-grams whose hash is a multiple of ``every``."""
-    for batch in batches:
-        sets = batch.column("shingles").to_pylist()
-        for k in range(0, len(sets), 500):
-            part = sets[k:k + 500]
-            token = np.frombuffer(b"".join(part), np.int64)
-            node = np.repeat(batch.column("node").to_numpy()[k:k + 500], [len(s) // 8 for s in part])
-            use = token % every == 0
-            yield pa.RecordBatch.from_arrays([pa.array(token[use]), pa.array(node[use])], ["token", "node"])
+    for batch in small_batches(batches):
+        if not batch.num_rows:
+            continue
+        sets = [found.view(np.int64) for _, found in shingle_sets(batch.column("text"), size)]
+        token = np.concatenate(sets)
+        node = np.repeat(batch.column("node").to_numpy(), [len(s) for s in sets])
+        use = token % every == 0
+        yield pa.RecordBatch.from_arrays([pa.array(token[use]), pa.array(node[use])], ["token", "node"])
 
 
-def _with_company(sets: DataFrame, percent: int, every: int) -> DataFrame:
+def _with_company(sets: DataFrame, size: int, percent: int, every: int) -> DataFrame:
     """Nodes of the sets that share enough n-grams with others to be similar to one of them.
 
     A set is ruled out by the n-grams that it has to itself. With ``every`` above 1 only some
     are counted, which is cheaper and rules out fewer sets, but never a similar one.
     """
     lone = (
-        sets.select("node", "shingles").mapInArrow(lambda it: _tokens(it, every), "token long, node long")
+        sets.select("node", "text").transform(map_texts, lambda it: _tokens(it, size, every), "token long, node long")
         .groupBy("token").agg(F.count("*").alias("times"), F.min("node").alias("node"))
         .where("times = 1").groupBy("node").agg(F.count("*").alias("lone")))
     return (
@@ -266,7 +264,7 @@ def links_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Ite
                 yield int(nodes[seed]), int(nodes[k])
 
 
-def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (block, part): compare the sets of each part of a block with each other."""
     def links(nodes, sets):
         unique = dict(zip(nodes, sets))
@@ -274,14 +272,15 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     key, nodes, sets = None, [], []
-    for batch in batches:
-        for group, i, j, node, found in zip(*(batch.column(k).to_pylist() for k in ("root", "i", "j", "node", "shingles"))):
+    for batch in small_batches(batches):
+        keys = zip(*(batch.column(k).to_pylist() for k in ("root", "i", "j", "node")))
+        for (group, i, j, node), (_, found) in zip(keys, shingle_sets(batch.column("text"), size)):
             if (group, i, j) != key:
                 if len(nodes) > 1:
                     yield links(nodes, sets)
                 key, nodes, sets = (group, i, j), [], []
             nodes.append(node)
-            sets.append(np.frombuffer(found, np.uint64))
+            sets.append(found)
     if len(nodes) > 1:
         yield links(nodes, sets)
 
@@ -309,9 +308,9 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     chosen = described.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(candidates, "node")
     sets = staging.write(
         docs.join(chosen, "doc_id").select("node", "text")
-        .transform(map_texts, lambda it: _candidate_sets(it, size), "node long, n long, shingles binary"), "candidates")
+        .transform(map_texts, lambda it: _candidate_texts(it, size), "node long, n long, text string"), "candidates")
     for every in (2, 1):  # the few sets that pass the cheaper test take the full one among themselves
-        likely = staging.write(_with_company(sets, percent, every), "likely")
+        likely = staging.write(_with_company(sets, size, percent, every), "likely")
         narrowed = staging.write(sets.join(likely, "node"), "candidates")
         staging.drop(sets)
         sets = narrowed
@@ -328,9 +327,9 @@ def similar_groups(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     dealt = (
         sized.join(blocks, "root").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles"))
+        .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "text"))
     links = dealt.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").transform(
-        map_texts, lambda it: _verify(it, percent), "a long, b long")
+        map_texts, lambda it: _verify(it, size, percent), "a long, b long")
     groups = connected_components(staging, links)
 
     rooted = described.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))

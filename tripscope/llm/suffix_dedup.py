@@ -308,7 +308,8 @@ def remove_repeats(
         .transform(map_texts, lambda it: _surroundings(it, length), "anchor long, part long, doc long, twin long, at long, bytes binary")
         .repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "twin", "at")
         .transform(map_texts, lambda it: _sort_surroundings(it, length), "doc long, twin long, start long, end long"))
-    spans = whole.union(parts).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Staged, so that the texts shuffled for the surroundings are gone before those to cut are shuffled.
+    spans = staging.write(whole.union(parts).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     return keyed.join(spans, ["doc", "twin"], "left").select("doc_id", *keep, "text", "spans").transform(
         map_texts, lambda it: _cut(it, whole_characters), StructType([*docs.select("doc_id", *keep).schema, *StructType.fromDDL("kept binary, n_removed long, runs array<bigint>")]))
 
