@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from tripscope.llm import suffix_dedup
+from tripscope.llm import byte_pair, suffix_dedup
 from tripscope.llm.byte_pair import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from tripscope.llm.decontaminate import find_contamination
 from tripscope.llm.jaccard_join import links_within, signatures, similar_groups
@@ -86,6 +86,18 @@ def test_encoding_equals_a_reference_encoder_and_decodes_back(spark, docs):
         assert r.decoded == text.encode()
 
 
+def test_words_are_merged_once_whatever_stands_beside_them(monkeypatch):
+    table = byte_pair.MergeTable({bytes([k]): k for k in range(256)})
+    encoder = byte_pair._Encoder(table, SPLIT_PATTERN)
+    merged, merge = [], table.merge
+    monkeypatch.setattr(table, "merge", lambda words: merged.extend(words) or merge(words))
+    texts = ["a red hat", "the red, hat.", "(red hat)\n"]
+    found = [ids for text in texts for ids in encoder.encode([text])]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [list(text.encode()) for text in texts]
+    assert len(merged) == len(set(merged))
+
+
+
 def test_contamination_equals_a_scan_for_every_window(spark, docs):
     texts = {k: text for k, text, *_ in _texts()}
     words = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower())

@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,9 @@ from tripscope.llm.byte_text import map_texts, small_batches
 
 #: Splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_WORDS = 100_000  # new chunks encoded together
-KEPT_WORDS = 250_000  # encoded chunks that a task remembers
+BLOCK_WORDS = 100_000  # new words encoded together
+KEPT_WORDS = 250_000  # encoded words that a task remembers
 NONE = np.iinfo(np.int32).max
-START = "\ud800"  # not a character, so no text holds it
-_SPACE_RUN = regex.compile(r" (?:\s|$)")
-_SINGLE_SPACE = regex.compile(r" (?=\S)")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -107,8 +105,11 @@ class MergeTable:
         while todo:
             rank = heappop(todo)
             found = places.pop(rank)
-            at = np.unique(np.concatenate(found))
-            at = at[(pair[at] == rank) & alive[at]]
+            at = np.concatenate(found)
+            at = np.sort(at[(pair[at] == rank) & alive[at]])
+            first = np.ones(len(at), bool)
+            np.not_equal(at[1:], at[:-1], out=first[1:])
+            at = at[first]
             if len(at) > 1:  # of overlapping places take every other one, from the left
                 chained = np.zeros(len(at), bool)
                 chained[1:] = following[at[:-1]] == at[1:]
@@ -153,49 +154,41 @@ def _merge_table(ranks: tuple[tuple[bytes, int], ...]) -> MergeTable:
     return MergeTable(dict(ranks))
 
 
+class _Numbers(dict):
+    """Numbers words from 0 on, in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
 class _Encoder:
-    """Remembers the ids of chunks: what lies between single spaces, with the space before it."""
+    """Remembers the token ids of words."""
 
     def __init__(self, table: MergeTable, pattern: str):
         self.table, self.split = table, regex.compile(pattern)
-        self.known: dict[str, bytes] = {}
-
-    def chunks(self, text: str) -> list[str]:
-        """Cut at spaces that a non-space follows: no word of the pattern goes on across them."""
-        return _SINGLE_SPACE.split(START + text) if _SPACE_RUN.search(text) else (START + text).split(" ")
-
-    def learn(self, chunks: list[str]) -> None:
-        """Encode chunks that are new. START marks one without a space before it."""
-        words = [self.split.findall(c[1:] if c[:1] == START else " " + c) for c in chunks]
-        distinct = list(dict.fromkeys(w for part in words for w in part))
-        ids = dict(zip(distinct, self.table.merge([w.encode() for w in distinct]))) if distinct else {}
-        self.known.update((c, b"".join([ids[w] for w in part])) for c, part in zip(chunks, words))
+        self.numbers = _Numbers()
+        self.ids: list[bytes] = []  # by word number; the last words may not be encoded yet
 
     def encode(self, texts: Iterator[str]) -> Iterator[bytes]:
-        """Texts wait unsplit until their new chunks are encoded, as lists of short strings take far more memory."""
-        held: list[str] = []
-        new: set[str] = set()
+        """Texts wait as numbers of their words until the new ones are encoded, as lists of short strings take far more memory."""
+        held: list[np.ndarray] = []
         for text in texts:
-            chunks = self.chunks(text)
-            fresh = set(chunks).difference(self.known)
-            if not held and not fresh:
-                yield b"".join(map(self.known.__getitem__, chunks))
-                continue
-            held.append(text)
-            new |= fresh
-            if len(new) > BLOCK_WORDS:
-                yield from self._flush(held, new)
-        yield from self._flush(held, new)
-
-    def _flush(self, held: list[str], new: set[str]) -> Iterator[bytes]:
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new.update(*map(self.chunks, held))
-        self.learn(list(new))
-        for text in held:
-            yield b"".join(map(self.known.__getitem__, self.chunks(text)))
+            held.append(np.array(list(map(self.numbers.__getitem__, self.split.findall(text))), np.int32))
+            if len(self.numbers) - len(self.ids) > BLOCK_WORDS:
+                yield from self._flush(held)
+        yield from self._flush(held)
+
+    def _flush(self, held: list[np.ndarray]) -> Iterator[bytes]:
+        new = [word.encode() for word in islice(self.numbers, len(self.ids), None)]
+        if new:
+            self.ids += self.table.merge(new)
+        for words in held:
+            yield b"".join(map(self.ids.__getitem__, words.tolist()))
         held.clear()
-        new.clear()
+        if len(self.ids) > KEPT_WORDS:
+            self.numbers.clear()
+            self.ids.clear()
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str) -> Iterator[pa.RecordBatch]:
