@@ -75,3 +75,14 @@ def test_report_equals_plain_version(spark, monkeypatch, frequent):
 
 def test_no_documents(spark):
     assert alignment_report(spark, spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_words_in_use_are_aligned_once(monkeypatch):
+    monkeypatch.setattr(token_alignment, "KEPT_WORDS", 8)
+    words = token_alignment._Words(token_alignment.TokenizerPair(*read_tokenizers()))
+    aligned = []
+    monkeypatch.setattr(words, "_add", lambda new: (aligned.extend(new), words.known.update(dict.fromkeys(new))))
+    for extra in "abcdefghij":
+        words.learn({"the", "of", "and", "to", "in", extra})
+        assert len(words.known) <= 8
+    assert sorted(aligned) == sorted(["the", "of", "and", "to", "in", *"abcdefghij"])

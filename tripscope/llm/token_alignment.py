@@ -67,13 +67,13 @@ class TokenizerPair:
         Words follow a single space each. None if a tokenizer changes the text, or a word doesn't end with tokens of both.
         """
         text = " ".join(words)
-        a = np.array(self.a.encode(" " + text, add_special_tokens=False).ids, np.int64)
+        a = np.array(self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, np.int64)
         b = np.array(self.b.encode(text), np.int64)
         data = f" {text}".encode()
         if b"".join(map(self.a_bytes.__getitem__, a.tolist())) != data or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != data:
             return None
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
-        ends = np.intersect1d(a_end, b_end)
+        ends = np.intersect1d(a_end, b_end, assume_unique=True)
         word_end = np.cumsum([len(w.encode()) + 1 for w in words])
         last_group = np.searchsorted(ends, word_end)
         if last_group[-1] >= len(ends) or (ends[last_group] != word_end).any():
@@ -120,9 +120,9 @@ class _Words:
         self.known: dict[str, tuple[str, bytes, bytes, int, int] | None] = {}
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > KEPT_WORDS:
-            self.known.clear()
         new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KEPT_WORDS:  # only words that are in use stay
+            self.known = {w: self.known[w] for w in words if w in self.known}
         apart = [w for w in new if w[:1].isspace() or w[-1:].isspace()]  # next to a space they would be encoded differently
         for w in apart:
             self._add([w])
@@ -138,8 +138,8 @@ class _Words:
         else:
             self.known.update(zip(words, found or [None]))
 
-    def align(self, text: str | None) -> tuple[str, bytes, bytes, int, int]:
-        parts = [self.known[w] for w in split_words(text)] if text else [None]
+    def align(self, words: list[str]) -> tuple[str, bytes, bytes, int, int]:
+        parts = [self.known[w] for w in words] or [None]
         if None in parts:
             return "", b"", b"", 0, 0
         groups, equal, other, n_a, n_b = zip(*parts)
@@ -152,8 +152,8 @@ ALIGNED = "token_groups string, equal_links binary, other_links binary, n_a long
 def _align(batches: Iterator[pa.RecordBatch], files: tuple[str, bytes]) -> Iterator[pa.RecordBatch]:
     words = _Words(_tokenizers(*files))
     for batch in small_batches(batches):
-        texts = batch.column("text").to_pylist()
-        words.learn({w for text in texts if text for w in split_words(text)})
+        texts = [split_words(text) if text else [] for text in batch.column("text").to_pylist()]
+        words.learn(set().union(*texts))
         groups, equal, other, n_a, n_b = zip(*map(words.align, texts)) if texts else [()] * 5
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(groups, pa.string()), *(pa.array(x, pa.binary()) for x in (equal, other)), *(pa.array(x, pa.int64()) for x in (n_a, n_b))],
