@@ -7,26 +7,30 @@ rounded from the exact fraction instead of from an already rounded quotient.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WIDE = "decimal(38,0)"
+_SMALL = 10**16  # whole numbers below it can be multiplied by 200 as longs
 
 
-def _floor_div(x: Column, d: Column) -> Column:
-    """Floor of x / d for non-negative whole decimals, exactly."""
-    return ((x - x % d) / d).cast("long")
+def _nearest(n: Column, d: Column, floor_div: Callable[[Column, Column], Column]) -> Column:
+    q = floor_div(F.abs(n) * 2 + d, d * 2)
+    return F.when(n < 0, -q).otherwise(q)
 
 
-def round_ratio(num: Column, den: Column) -> Column:
-    """num / den rounded to the nearest whole number, halves away from zero.
+def round_ratio(num: Column, den: Column, num_times: int = 1, den_times: int = 1) -> Column:
+    """num * num_times / (den * den_times) rounded to the nearest whole number, halves away from zero.
 
-    Both arguments are whole numbers; the result is a long, NULL when den is NULL or 0.
+    ``num`` and ``den`` are whole numbers, the factors at most 100; the result is a long, NULL when
+    den is NULL or 0. Only large numbers need decimals, which are many times slower.
     """
-    n = num.cast(_WIDE)
-    d = den.cast(_WIDE)
-    q = _floor_div(F.abs(n) * 2 + d, d * 2)
-    return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
+    small = (num > -_SMALL) & (num < _SMALL) & (den < _SMALL)
+    short = _nearest(num.cast("long") * num_times, den.cast("long") * den_times, lambda x, d: F.call_function("div", x, d))
+    wide = _nearest(num.cast(_WIDE) * num_times, den.cast(_WIDE) * den_times, lambda x, d: ((x - x % d) / d).cast("long"))
+    return F.when(den > 0, F.when(small, short).otherwise(wide))
 
 
 def mean_2dp(total_units: Column, count: Column, unit_scale: int) -> Column:
@@ -35,10 +39,7 @@ def mean_2dp(total_units: Column, count: Column, unit_scale: int) -> Column:
     ``total_units`` is a whole-number sum in units of 10**-unit_scale; ``count`` is the
     number of values. Returns a double, NULL when count is 0 or NULL.
     """
-    if unit_scale <= 2:
-        cents = round_ratio(total_units.cast(_WIDE) * (10 ** (2 - unit_scale)), count)
-    else:
-        cents = round_ratio(total_units, count.cast(_WIDE) * (10 ** (unit_scale - 2)))
+    cents = round_ratio(total_units, count, 10 ** max(2 - unit_scale, 0), 10 ** max(unit_scale - 2, 0))
     return cents / F.lit(100.0)
 
 

@@ -3,17 +3,20 @@
 Only fitted parameters ever reach the driver: per-feature fill values, means and
 deviations, the feature covariance (computed by MLlib across the cluster), components
 and k centroids, all bounded by the number of features and k. Rows stay distributed;
-projection and nearest-centroid assignment are native array expressions.
+nearest-centroid assignment is a native array expression.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,22 +130,30 @@ def fit_components(standardised: DataFrame, features: list[str], variance: float
     loadings = _sign_fix(model.pc.toArray())
     shares = np.array(model.explainedVariance.toArray())
     # The covariance trace: each standardised feature has sample variance 1, or 0 when constant.
-    variances = standardised.select(*[F.var_samp(F.col("features")[i]).alias(f"v{i}") for i in range(d)]).first()
-    trace = float(sum(v for v in variances if v is not None))
+    trace = float(vec.select(Summarizer.variance(F.col("vec"))).first()[0].toArray().sum())
     eigenvalues = shares * trace
     cumulative = np.cumsum(shares)
     k = int(np.searchsorted(cumulative, variance - 1e-12) + 1)
     return Components(list(features), loadings, eigenvalues, min(max(k, 1), d))
 
 
-def project(standardised: DataFrame, loadings: list[list[float]], name: str = "components") -> DataFrame:
-    """Scores on the given components (each a list of loadings): dot products computed
-    with native array functions."""
-    def score(weights: list[float]) -> Column:
-        w = F.array(*[F.lit(float(x)) for x in weights])
-        return F.aggregate(F.zip_with(F.col("features"), w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+def _project(batches: Iterator[pa.RecordBatch], loadings: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        z = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        scores = np.zeros((len(z), len(loadings)))
+        for i in range(z.shape[1]):  # feature by feature, so that a score doesn't depend on the batch
+            scores += z[:, i, None] * loadings[None, :, i]
+        ends = pa.array(np.arange(len(z) + 1) * len(loadings), pa.int32())
+        yield pa.RecordBatch.from_arrays([batch.column("user_id"), pa.ListArray.from_arrays(ends, pa.array(scores.ravel()))], ["user_id", "scores"])
+
 
-    return standardised.select("user_id", F.array(*[score(c) for c in loadings]).cast("array<double>").alias(name))
+def project(standardised: DataFrame, loadings: list[list[float]], name: str = "components") -> DataFrame:
+    """Scores on the given components (each a list of loadings), worked out for many customers at a time."""
+    if not loadings:
+        return standardised.select("user_id", F.array().cast("array<double>").alias(name))
+    weights = np.array(loadings)
+    rows = standardised.select("user_id", "features").mapInArrow(lambda it: _project(it, weights), "user_id long, scores array<double>")
+    return rows.withColumnRenamed("scores", name)
 
 
 # --- k-means ------------------------------------------------------------------------------

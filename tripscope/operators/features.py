@@ -142,8 +142,8 @@ def _count(c: Column) -> Column:
     return F.count(c)
 
 
-def _aggregates() -> list[Column]:
-    """Partial sums and counts per customer; finished in ``_finish``."""
+def feature_aggregates() -> list[Column]:
+    """Partial sums and counts per customer; finished in ``finish_features``."""
     live = F.col("live")
     return [
         F.avg("lead_days").alias("_lead"),
@@ -203,7 +203,7 @@ def _zero(c: Column, dtype: str = "double") -> Column:
     return F.coalesce(c.cast(dtype), F.lit(0).cast(dtype))
 
 
-def _finish(agg: DataFrame) -> DataFrame:
+def finish_features(agg: DataFrame) -> DataFrame:
     """Turn the partial columns into the published features (doubles and longs, no NULLs)."""
     def total(col: str, scale: int) -> Column:
         return _zero(units_to_double(F.col(col), scale))
@@ -255,8 +255,13 @@ def customer_features(
     ``profiles`` from ``customer_profile``. Customers with fewer than ``min_sessions``
     counted sessions are dropped after the rollup.
     """
-    agg = measured.groupBy("user_id").agg(*_aggregates(), *_distinct_aggregates(approximate_distinct))
+    agg = measured.groupBy("user_id").agg(*feature_aggregates(), *_distinct_aggregates(approximate_distinct))
     agg = agg.where(F.col("total_number_of_sessions") >= min_sessions)
-    out = _finish(agg).join(profiles.select(*PROFILE_COLUMNS), "user_id", "inner")
+    return with_profiles(agg, profiles, ["user_id"])
+
+
+def with_profiles(agg: DataFrame, profiles: DataFrame, keys: list[str], *keep: str) -> DataFrame:
+    """The feature table from the partial columns and the profiles with the same keys, before the columns in ``keep``."""
+    out = finish_features(agg).join(profiles.select(*dict.fromkeys([*PROFILE_COLUMNS, *keys, *keep])), keys, "inner")
     out = out.withColumns({name: _zero(F.col(name), "long") for name in DIVERSITY})
-    return out.select(*FEATURE_COLUMNS)
+    return out.select(*FEATURE_COLUMNS, *keep)

@@ -78,8 +78,8 @@ def _discount_proportion() -> Column:
     return ratio_or_zero(F.col("total_flight_discounted_trips"), F.col("total_trips"))
 
 
-def add_segments(features: DataFrame, cfg: SegmentationConfig = DEFAULT) -> DataFrame:
-    """Append the three labels and five scores to the feature table (60 columns)."""
+def add_segments(features: DataFrame, cfg: SegmentationConfig = DEFAULT, *keep: str) -> DataFrame:
+    """Append the three labels and five scores to the feature table (60 columns), before the columns in ``keep``."""
     out = features.withColumns(
         {
             "booking_rate_per_session_segmentation": booker_label(
@@ -104,7 +104,7 @@ def add_segments(features: DataFrame, cfg: SegmentationConfig = DEFAULT) -> Data
         "bargain_hunter_index",
         F.col("ads_per_km") * F.col("discount_flight_proportion") * F.col("avg_disc_perc_for_flight"),
     )
-    return out.select(*SEGMENT_COLUMNS)
+    return out.select(*SEGMENT_COLUMNS, *keep)
 
 
 _INT_COLUMNS = {"gender", "home_country", "months_since_sign_up", "has_children", "is_married", "is_family", "age"}

@@ -18,7 +18,7 @@ from tripscope.functions.numeric import round_ratio
 from tripscope.operators.sessions import MICROS_PER_MINUTE, session_micros
 
 TRIP_KEY = ["user_id", "trip_id", "discounted_trips", "hotel_discounted_trips"]
-_CENTIMINUTE_US = MICROS_PER_MINUTE // 100
+CENTIMINUTE_US = MICROS_PER_MINUTE // 100
 
 
 def _zero_rate() -> Column:
@@ -56,7 +56,7 @@ def _rollup(measures: DataFrame) -> DataFrame:
         F.sum("_clicks").alias("number_of_page_click_per_trip"),
         F.sum("_us").alias("_us"),
     )
-    return agg.withColumn("minutes_centi", round_ratio(F.col("_us"), F.lit(_CENTIMINUTE_US))).drop("_us")
+    return agg.withColumn("minutes_centi", round_ratio(F.col("_us"), F.lit(CENTIMINUTE_US))).drop("_us")
 
 
 @dataclass(frozen=True)
@@ -133,18 +133,24 @@ def trips_with_reservations(parts: UserTrips, res: DataFrame) -> DataFrame:
 
     Output keeps exact decimal amounts; ``live`` is true unless the trip was cancelled.
     """
-    booked = parts.booked.join(res.select("trip_id", *_BOOKING_COLUMNS), "trip_id", "left")
+    booked = _join_bookings(parts.booked, res)
     browsing = parts.browsing
     for field in res.select(*_BOOKING_COLUMNS).schema.fields:
         browsing = browsing.withColumn(field.name, F.lit(None).cast(field.dataType))
-    rows = browsing.unionByName(booked)
-    return rows.withColumns(
-        {
-            "live": ~F.col("cancellation"),
-            "has_flight": F.coalesce(F.col("has_flight"), F.lit(False)),
-            "has_hotel": F.coalesce(F.col("has_hotel"), F.lit(False)),
-        }
-    )
+    return _mark_bookings(browsing.unionByName(booked)).withColumn("live", ~F.col("cancellation"))
+
+
+def with_bookings(booked: DataFrame, res: DataFrame) -> DataFrame:
+    """Groups of booked trips with their booking, if any."""
+    return _mark_bookings(_join_bookings(booked, res))
+
+
+def _join_bookings(booked: DataFrame, res: DataFrame) -> DataFrame:
+    return booked.join(res.select("trip_id", *_BOOKING_COLUMNS), "trip_id", "left")
+
+
+def _mark_bookings(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({c: F.coalesce(F.col(c), F.lit(False)) for c in ("has_flight", "has_hotel")})
 
 
 def trips_with_reservations_table(rows: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ back.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -301,25 +299,15 @@ def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
     return sessions.monthly_engagement(seg.counted_sessions, seg.active_users)
 
 
-def _write_snapshots(spark: SparkSession, root: str, columns: list[str], dates: tuple[dt.date, ...] = DEFAULT.snapshot_dates) -> DataFrame:
+def _write_snapshots(
+    spark: SparkSession, root: str, columns: list[str], dates: tuple[dt.date, ...] = DEFAULT.snapshot_dates, whole: bool = False
+) -> DataFrame:
     """The given columns of the segmentation table as it stood on each snapshot date, with the date as as_of.
 
-    The log is de-duplicated once; that copy holds only the columns the segmentation reads and is
-    deleted when the snapshots are written.
+    With ``whole``, the table over the whole log is added with as_of NULL, unless it is the last snapshot.
     """
-    seg = _seg(spark, root)
     path = scratch_path(spark, "snapshots")
-    with export.temporary_table(spark, seg.clean_sessions.drop("ingested_at"), scratch_path(spark, "snapshot_log")) as clean:
-        log = clean.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
-        known = Segmentation(replace(seg.tables, sessions=log), seg.cfg, sessions_are_clean=True)
-
-        def write(date: dt.date) -> StructType:
-            table = known.snapshot(date).customer_segments.select("user_id", *columns)
-            table.write.parquet(f"{path}/as_of={date.isoformat()}")
-            return table.schema
-
-        with ThreadPoolExecutor(max_workers=3) as pool:  # planning one snapshot overlaps with running another
-            schema = list(pool.map(write, dates))[0]
+    schema = _seg(spark, root).write_snapshots(path, dates, columns, whole)
     return spark.read.schema(StructType([*schema, StructField("as_of", DateType())])).parquet(path)
 
 
@@ -532,13 +520,18 @@ def segmentation_refresh(spark: SparkSession, root: str) -> DataFrame:
     Each date's segments and fitted model stay in the output folder.
     """
     from tripscope.plans import refresh
+    from tripscope.plans.workflow import SegmentClustering
 
-    k = _workflow(spark, root).best_k
-    snapshots = _write_snapshots(spark, root, NUMERIC_FEATURES)
-    folder = output_path(spark, "segmentation_refresh")
     dates = DEFAULT.snapshot_dates
+    snapshots = _write_snapshots(spark, root, NUMERIC_FEATURES, whole=True)
+    on = {date: snapshots.where(F.col("as_of") == F.lit(date)) for date in dates}
+    whole = snapshots.where(F.col("as_of").isNull())
+    is_last = whole.isEmpty()
+    run = SegmentClustering(spark, on[dates[-1]] if is_last else whole)
+    folder = output_path(spark, "segmentation_refresh")
     for before, date in zip((None, *dates), dates):
-        refresh.refresh_segments(spark, snapshots.where(F.col("as_of") == F.lit(date)), date, before, k, folder)
+        known = run if is_last and date == dates[-1] else None
+        refresh.refresh_segments(spark, on[date], date, before, run.best_k, folder, run=known)
     return refresh.read_segments(spark, folder)
 
 

@@ -35,15 +35,18 @@ def keep_numbers(shared: dict[tuple[int, int], int], clusters: int, k: int) -> l
 
 
 def refresh_segments(
-    spark: SparkSession, customers: DataFrame, as_of: dt.date, before: dt.date | None, k: int, folder: str, cfg: SegmentationConfig = DEFAULT
+    spark: SparkSession, customers: DataFrame, as_of: dt.date, before: dt.date | None, k: int, folder: str, cfg: SegmentationConfig = DEFAULT,
+    run: SegmentClustering | None = None,
 ) -> None:
     """Cluster the customers of one date and write their segments and the fitted model below ``folder``.
 
     Only this date's files are replaced. ``before`` is an earlier date that has been written there,
-    whose segment numbers are carried over.
+    whose segment numbers are carried over. ``run`` is a clustering of these customers that was made
+    to choose k, whose partition is taken over.
     """
-    run = SegmentClustering(spark, customers, cfg)
-    part = cl.partition_or_vectors(run.scores, k, cfg.seed)
+    part = run.sweep.get(k) if run else None
+    run = run or SegmentClustering(spark, customers, cfg)
+    part = part or cl.partition_or_vectors(run.scores, k, cfg.seed)
     now = run.scores.select("user_id", part.label.alias("cluster"))
     if before is None:
         numbers = list(range(part.k))

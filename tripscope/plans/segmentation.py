@@ -19,16 +19,17 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripscope.config import DEFAULT, SegmentationConfig
-from tripscope.operators import customers, features, reservations, segments, sessions, trips
-from tripscope.session import tune_session
+from tripscope.operators import customers, features, history, reservations, segments, sessions, trips
+from tripscope.session import scratch_path, tune_session
 from tripscope.sources.export import read_table as read_written
-from tripscope.sources.export import write_table
+from tripscope.sources.export import temporary_table, write_table
 from tripscope.sources.schemas import SESSIONS
 from tripscope.sources.tables import TravelTables, load_tables, table_path
 
@@ -66,6 +67,37 @@ class Segmentation:
         known = self.clean_sessions.where(F.col("session_start") < midnight)
         return Segmentation(replace(self.tables, sessions=known), replace(self.cfg, as_of=as_of), sessions_are_clean=True)
 
+    def write_snapshots(self, path: str, dates: tuple[dt.date, ...], columns: list[str], whole: bool = False) -> StructType:
+        """Write user_id and ``columns`` of every date's ``snapshot`` to ``path``, partitioned by as_of.
+
+        All dates share one pass over the log. With ``whole``, the segmentation over the whole log is
+        added with as_of NULL, unless it is the same as the last date's. Returns the schema without as_of.
+        """
+        spark = self.tables.sessions.sparkSession
+        limits = [*dates, None] if whole else [*dates]
+        log = self.clean_sessions.drop("ingested_at").withColumn("first", history.first_known(limits))
+        with temporary_table(spark, log, scratch_path(spark, "snapshot_log")) as clean:
+            if whole and dates[-1] == self.cfg.as_of and clean.where(F.col("first") == len(dates)).isEmpty():
+                limits = [*dates]
+            n = len(limits)
+            counted = sessions.counted_sessions(clean, self.tables.session_exclusions, self.cfg.cohort_start).where(F.col("first").isNotNull())
+            rows = trips.with_bookings(history.booked_groups(clean, counted, n), self.reservations)
+            homes = self.tables.users.select("user_id", "home_city", "home_airport_lat", "home_airport_lon")
+            measured = trips.trip_measures(rows, homes, self.cfg.earth_radius_km).select(*history.MEASURES)
+            with (
+                temporary_table(spark, measured, scratch_path(spark, "snapshot_trips")) as booked,
+                temporary_table(spark, history.browsing_sums(counted), scratch_path(spark, "snapshot_visits")) as browsing,
+            ):
+                sums = history.feature_sums(booked, browsing, n, self.cfg.min_sessions)
+                profiles = reduce(DataFrame.unionByName, [
+                    customers.customer_profile(self.tables.users, date or self.cfg.as_of, self.cfg.min_age)
+                    .select(*features.PROFILE_COLUMNS, F.lit(at).alias("at"), F.lit(date).cast("date").alias("as_of"))
+                    for at, date in enumerate(limits)])
+                table = features.with_profiles(sums, profiles, ["user_id", "at"], "as_of")
+                table = segments.add_segments(table, self.cfg, "as_of").select("user_id", *columns, "as_of")
+                table.write.partitionBy("as_of").parquet(path)
+        return table.drop("as_of").schema
+
     @cached_property
     def clean_sessions(self) -> DataFrame:
         if self.sessions_are_clean:
